@@ -1,0 +1,21 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row count below which a side is shipped to every task instead of shuffling the other side.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is within
+    ``max_rows``; beyond that both sides are shuffled on the key as usual.
+
+    The count is one aggregate over the small side, cheap next to shuffling the big one.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
