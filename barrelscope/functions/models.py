@@ -150,6 +150,7 @@ class BoostedTrees:
         rng = np.random.default_rng(self.seed)
         self.edges = [_bin_edges(x[:, j], self.bins) for j in range(f)]
         codes = np.stack([np.searchsorted(self.edges[j], x[:, j], side="right") for j in range(f)], axis=1)
+        self.width = max(2, max(len(e) for e in self.edges) + 1)
         self.base = float(y.mean())
         pred = np.full(n, self.base)
         self.gain = np.zeros(f)
@@ -176,24 +177,21 @@ class BoostedTrees:
                 return node
             g = resid[idx]
             total, count = g.sum(), len(idx)
-            best = (1e-12, None, None)
-            for j in cols:
-                nb = len(self.edges[j]) + 1
-                if nb < 2:
-                    continue
-                c = codes[idx, j]
-                s = np.bincount(c, weights=g, minlength=nb)
-                m = np.bincount(c, minlength=nb)
-                sl, ml = np.cumsum(s)[:-1], np.cumsum(m)[:-1]
-                sr, mr = total - sl, count - ml
-                ok = (ml >= self.min_leaf) & (mr >= self.min_leaf)
-                if not ok.any():
-                    continue
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where(ok, sl * sl / ml + sr * sr / mr, -np.inf) - total * total / count
-                b = int(np.argmax(score))
-                if score[b] > best[0]:
-                    best = (float(score[b]), j, b)
+            width = self.width
+            flat = (codes[np.ix_(idx, cols)] + np.arange(len(cols)) * width).ravel()
+            sums = np.bincount(flat, weights=np.repeat(g, len(cols)), minlength=len(cols) * width)
+            cnts = np.bincount(flat, minlength=len(cols) * width)
+            sl = np.cumsum(sums.reshape(len(cols), width), axis=1)[:, :-1]
+            ml = np.cumsum(cnts.reshape(len(cols), width), axis=1)[:, :-1]
+            sr, mr = total - sl, count - ml
+            ok = (ml >= self.min_leaf) & (mr >= self.min_leaf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = np.where(ok, sl * sl / np.maximum(ml, 1) + sr * sr / np.maximum(mr, 1), -np.inf)
+            score = score - total * total / count
+            flat_best = int(np.argmax(score))
+            jj, b = divmod(flat_best, width - 1)
+            best = (float(score[jj, b]), int(cols[jj]), b) if score[jj, b] > 1e-12 * max(1.0, abs(total)) \
+                and np.isfinite(score[jj, b]) else (0.0, None, None)
             if best[1] is None:
                 return node
             j, b = best[1], best[2]
