@@ -258,15 +258,28 @@ def outlook(latest_signals: DataFrame, corpus: DataFrame, instruments: DataFrame
                           .when(a < 0, "SLIGHTLY BEARISH").otherwise("NEUTRAL / MIXED"))
 
 
+def asof_before(days: DataFrame, dates: DataFrame, key: str = "symbol", day: str = "_day",
+                date: str = "date", out: str = "signal_date") -> DataFrame:
+    """For each (key, day), the greatest ``date`` of ``dates`` strictly before the day.
+
+    Both inputs are small (distinct keys x days); the match is a running
+    ``last(..., ignorenulls)`` over their union ordered by date, days sorting before
+    signals at equal dates so only strictly earlier signals are visible.
+    """
+    marks = (days.select(key, F.col(day).alias("_d"), F.lit(0).alias("_k"), F.lit(None).cast("date").alias("_sdate"))
+             .unionByName(dates.select(key, F.col(date).alias("_d"), F.lit(1).alias("_k"), F.col(date).alias("_sdate"))))
+    w = Window.partitionBy(key).orderBy("_d", "_k").rowsBetween(Window.unboundedPreceding, -1)
+    return (marks.withColumn(out, F.last("_sdate", ignorenulls=True).over(w))
+            .filter(F.col("_k") == 0).select(key, F.col("_d").alias(day), out))
+
+
 def asof_signals(quotes: DataFrame, signals: DataFrame, history: DataFrame) -> DataFrame:
     """Attach to each print the latest daily signals dated strictly before its UTC day.
 
     The tick table is the largest input and is skewed toward a few symbols, so it is not
     shuffled by symbol. The as-of step runs on the small set of distinct (symbol, tick day)
-    pairs: each day is matched to the latest signal date before it with a running
-    ``last(..., ignorenulls)`` over the union of tick days and signal dates. The resolved
-    signals, one row per (symbol, tick day), then join the ticks on that pair, broadcast
-    when their checked size allows.
+    pairs (:func:`asof_before`); the resolved signals, one row per (symbol, tick day), then
+    join the ticks on that pair, broadcast when their checked size allows.
     """
     ticks = quotes.dropDuplicates(["quote_id"]).withColumn("_day", F.to_date("ts"))
     days = ticks.select("symbol", "_day").distinct()
@@ -274,15 +287,8 @@ def asof_signals(quotes: DataFrame, signals: DataFrame, history: DataFrame) -> D
                           F.col("price").alias("signal_price"), "trend", "rsi")
            .join(history.select("symbol", F.col("date").alias("signal_date"), "risk_score"),
                  ["symbol", "signal_date"], "left"))
-    # At equal dates the tick day sorts first, so only strictly earlier signals are visible.
-    marks = (days.select("symbol", F.col("_day").alias("_d"), F.lit(0).alias("_k"),
-                         F.lit(None).cast("date").alias("_sdate"))
-             .unionByName(sig.select("symbol", F.col("signal_date").alias("_d"), F.lit(1).alias("_k"),
-                                     F.col("signal_date").alias("_sdate"))))
-    w = Window.partitionBy("symbol").orderBy("_d", "_k").rowsBetween(Window.unboundedPreceding, -1)
-    resolved = (marks.withColumn("signal_date", F.last("_sdate", ignorenulls=True).over(w))
-                .filter(F.col("_k") == 0).select("symbol", F.col("_d").alias("_day"), "signal_date")
-                .join(sig, ["symbol", "signal_date"], "left"))
+    resolved = asof_before(days, sig.select("symbol", F.col("signal_date").alias("date"))) \
+        .join(sig, ["symbol", "signal_date"], "left")
     out = join_small(ticks, resolved, ["symbol", "_day"], "left")
     return out.select("quote_id", "symbol", "ts", "price", "signal_date", "signal_price",
                       "trend", "rsi", "risk_score")
