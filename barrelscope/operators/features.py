@@ -127,12 +127,17 @@ def add_calendar(df: DataFrame) -> DataFrame:
 def add_spread(df: DataFrame, instruments: DataFrame, companions: DataFrame) -> DataFrame:
     """Companion close minus own close on the same date; no carrying forward.
 
-    ``companions`` are clean bars of the benchmark symbols (symbol, date, close).
+    ``companions`` are clean bars (symbol, date, close) in which benchmarks are looked up.
+    Only benchmark symbols' bars are looked up; they are broadcast when their counted size
+    allows, so the bars keep their per-symbol layout, and joined by a shuffle otherwise.
     """
+    from barrelscope.functions.joins import join_small
     pair = instruments.select("symbol", "companion")
-    comp = companions.select(F.col("symbol").alias("companion"), "date",
-                             F.col("close").alias("_cclose"))
-    out = df.join(pair, "symbol", "left").join(comp, ["companion", "date"], "left")
+    targets = pair.select(F.col("companion").alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
+    comp = companions.join(F.broadcast(targets), "symbol", "left_semi").select(
+        F.col("symbol").alias("companion"), "date", F.col("close").alias("_cclose"))
+    out = df.join(F.broadcast(pair), "symbol", "left")
+    out = join_small(out, comp, ["companion", "date"], "left")
     return out.withColumn("spread", F.col("_cclose") - F.col("close")).drop("_cclose")
 
 
@@ -176,14 +181,16 @@ def add_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
 def technical_features(bars: DataFrame, instruments: DataFrame, reference_symbol: str = "VLX") -> DataFrame:
     """Every daily feature of every clean bar, before any completeness filter."""
     base = bars.select("symbol", "date", "open", "high", "low", "close", "volume")
-    df = add_macd(base)
+    df = add_spread(base, instruments, bars.select("symbol", "date", "close"))
     df = add_returns(df)
     df = add_moving_averages(df)
     df = add_volatility(df)
     df = add_rsi(df)
     df = add_bollinger(df)
     df = add_lagged_features(df)
-    df = add_spread(df, instruments, bars.select("symbol", "date", "close"))
+    # The EWMA step goes last: its grouped pandas output keeps the per-symbol layout only
+    # for operators below it, so placing it first would force a second shuffle.
+    df = add_macd(df.drop("companion"))
     vix_ma = reference_moving_average(bars, reference_symbol, 20)
     df = df.join(F.broadcast(vix_ma), "date", "left")
     df = add_calendar(df)

@@ -27,12 +27,12 @@ NEWS_MIN_WEIGHT = 0.05
 def price_signal_inputs(bars: DataFrame, instruments: DataFrame, reference_symbol: str = "VLX") -> DataFrame:
     """Unrounded per-bar inputs of the signals: returns, MAs, RSI, volatility, MACD, spread, VIX."""
     base = bars.select("symbol", "date", "close")
-    df = feat.add_macd(base)
+    df = feat.add_spread(base, instruments, base)
     df = feat.add_returns(df, spans=(1, 5, 20), momentum=())
     df = feat.add_moving_averages(df, spans=(5, 20, 50, 200))
     df = feat.add_volatility(df, spans=(20,))
     df = feat.add_rsi(df)
-    df = feat.add_spread(df, instruments, base)
+    df = feat.add_macd(df)
     ref = bars.filter(F.col("symbol") == reference_symbol).select("date", "close")
     return feat.add_reference_close(df, ref, "vix_close")
 

@@ -21,13 +21,15 @@ def resolve_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
     Tickers map to symbols by exact match; unknown tickers drop out. Among a key's rows the
     greatest ``loaded_at`` wins, then the greatest close (nulls last), then the greatest open.
-    The choice is a max over a struct, so it aggregates map-side before the shuffle and a
-    key delivered many times costs no more than one delivered once.
+    The rows are hash-partitioned by symbol once, here: the (symbol, date) choice is a
+    grouped max over a struct within those partitions, and every per-symbol window that
+    reads the result runs on the same layout with no further shuffle. One symbol holds at
+    most one row per calendar day (times its restatements), which bounds any partition.
     """
     inst = instruments.select("symbol", "ticker")
     cleaned = bars.select("ticker", "date", "loaded_at",
                           *[nan_to_null(c).alias(c) for c in PRICE_FIELDS])
-    joined = cleaned.join(inst, "ticker")
+    joined = cleaned.join(inst, "ticker").repartition("symbol")
     best = (joined.groupBy("symbol", "date")
             .agg(F.max(F.struct("loaded_at", "close", "open", "high", "low", "volume")).alias("b")))
     out = best.select("symbol", "date", *[F.col("b." + c).alias(c) for c in PRICE_FIELDS],
