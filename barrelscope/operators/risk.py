@@ -107,14 +107,18 @@ def weighted_score(parts: list[tuple[Column, Column]]) -> tuple[Column, Column,
     return raw, den, cnt
 
 
-def risk_history(signals: DataFrame) -> DataFrame:
-    """Risk score and label per (symbol, date) from the unrounded component scores."""
+def with_risk(signals: DataFrame) -> DataFrame:
+    """Signals with their risk score, label and component count (one projection)."""
     scores = _component_scores(signals)
     raw, _, cnt = weighted_score([(scores[n], F.lit(w)) for n, w in WEIGHTS.items()])
     out = signals.withColumns({"_raw": raw, "components": cnt.cast("int")})
-    return out.select("symbol", "date", rnd("_raw", 4).alias("risk_score"),
-                      risk_label(F.col("_raw"), F.col("components")).alias("risk_label"),
-                      "components")
+    return out.withColumns({"risk_score": rnd("_raw", 4),
+                            "risk_label": risk_label(F.col("_raw"), F.col("components"))}).drop("_raw")
+
+
+def risk_history(signals: DataFrame) -> DataFrame:
+    """Risk score and label per (symbol, date) from the unrounded component scores."""
+    return with_risk(signals).select("symbol", "date", "risk_score", "risk_label", "components")
 
 
 def latest_per_key(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
@@ -124,13 +128,11 @@ def latest_per_key(df: DataFrame, key: str = "symbol", order: str = "date") -> D
     return agg.select(key, *[F.col("_r." + c).alias(c) for c in others])
 
 
-def current_risk(history: DataFrame, signals: DataFrame) -> DataFrame:
-    """Risk on each symbol's latest clean bar, with its price."""
-    latest = latest_per_key(signals.select("symbol", "date", "price"))
-    return latest.join(history, ["symbol", "date"], "left").select(
-        "symbol", "date", "price", F.coalesce("risk_score", F.lit(0.0)).alias("risk_score"),
-        F.coalesce("risk_label", F.lit("NO DATA")).alias("risk_label"),
-        F.coalesce("components", F.lit(0)).alias("components"))
+def current_risk(signals: DataFrame) -> DataFrame:
+    """Risk on each symbol's latest clean bar, with its price (one pass over the signals)."""
+    latest = latest_per_key(with_risk(signals).select("symbol", "date", "price", "risk_score", "risk_label",
+                                                      "components"))
+    return latest.select("symbol", "date", "price", "risk_score", "risk_label", "components")
 
 
 def risk_ranking(current: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -273,7 +275,7 @@ def asof_before(days: DataFrame, dates: DataFrame, key: str = "symbol", day: str
             .filter(F.col("_k") == 0).select(key, F.col("_d").alias(day), out))
 
 
-def asof_signals(quotes: DataFrame, signals: DataFrame, history: DataFrame) -> DataFrame:
+def asof_signals(quotes: DataFrame, signals: DataFrame) -> DataFrame:
     """Attach to each print the latest daily signals dated strictly before its UTC day.
 
     The tick table is the largest input and is skewed toward a few symbols, so it is not
@@ -283,10 +285,8 @@ def asof_signals(quotes: DataFrame, signals: DataFrame, history: DataFrame) -> D
     """
     ticks = quotes.dropDuplicates(["quote_id"]).withColumn("_day", F.to_date("ts"))
     days = ticks.select("symbol", "_day").distinct()
-    sig = (signals.select("symbol", F.col("date").alias("signal_date"),
-                          F.col("price").alias("signal_price"), "trend", "rsi")
-           .join(history.select("symbol", F.col("date").alias("signal_date"), "risk_score"),
-                 ["symbol", "signal_date"], "left"))
+    sig = with_risk(signals).select("symbol", F.col("date").alias("signal_date"),
+                                    F.col("price").alias("signal_price"), "trend", "rsi", "risk_score")
     resolved = asof_before(days, sig.select("symbol", F.col("signal_date").alias("date"))) \
         .join(sig, ["symbol", "signal_date"], "left")
     out = join_small(ticks, resolved, ["symbol", "_day"], "left")

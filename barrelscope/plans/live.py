@@ -198,8 +198,8 @@ def market_state_snapshot(spark: SparkSession, root: str) -> DataFrame:
     kept = run_headline_stream(spark, root, out)
     windows = hl.window_sentiment(run_window_stream(spark, out, 10))
     signals = price_signals(spark, root)
-    history = riskop.risk_history(signals)
-    current = riskop.current_risk(history, signals)
+    signals = write_and_reload(signals, os.path.join(out, "signals"))
+    current = riskop.current_risk(signals)
     comps = riskop.risk_components(signals).join(current.select("symbol", "date"), ["symbol", "date"], "left_semi") \
         .groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct("component", "score", "weight", "effect"))).alias("component_scores"))
     quote = riskop.latest_quote(read_table(spark, root, "quote_ticks"), clean_bars(spark, root))

@@ -32,8 +32,7 @@ def risk_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_risk_score(spark: SparkSession, root: str) -> DataFrame:
-    signals = price_signals(spark, root)
-    return risk.current_risk(risk.risk_history(signals), signals)
+    return risk.current_risk(price_signals(spark, root))
 
 
 def risk_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -56,5 +55,7 @@ def latest_quote(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asof_signals(spark: SparkSession, root: str) -> DataFrame:
-    signals = price_signals(spark, root)
-    return risk.asof_signals(read_table(spark, root, "quote_ticks"), signals, risk.risk_history(signals))
+    """Daily signals attached to every print; the signal table is stored once because the
+    as-of step reads it twice (its dates, then its values)."""
+    signals = write_and_reload(price_signals(spark, root), run_dir(spark, "asof") + "/signals")
+    return risk.asof_signals(read_table(spark, root, "quote_ticks"), signals)
