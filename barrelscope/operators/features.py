@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from barrelscope.functions.columns import div
 from barrelscope.functions.windows import rolling, rolling_rows, series
+from barrelscope.session import ship_library
 
 ANNUAL = math.sqrt(252.0)
 
@@ -175,6 +176,7 @@ def add_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
     in ``df`` travel; select first to keep the exchange narrow.
     """
     schema = T.StructType(list(df.schema.fields) + MACD_FIELDS)
+    ship_library(df.sparkSession)
     return df.groupBy("symbol").applyInPandas(_ewma_group(fast, slow, signal, price), schema)
 
 

@@ -20,6 +20,7 @@ from barrelscope.functions.columns import div, rnd
 from barrelscope.functions.models import BoostedTrees, fit_gaussian_hmm, kmeans
 from barrelscope.functions.windows import rolling, rolling_rows, series
 from barrelscope.operators.news import equal_width_histogram
+from barrelscope.session import ship_library
 
 REGIMES = ("bull", "bear", "crisis")
 FEATURE_COLUMNS = ["symbol", "date", "return_1d", "return_5d", "return_20d", "volatility_20d",
@@ -86,6 +87,7 @@ def _hmm_group(iterations: int):
 def hmm_regimes(features: DataFrame, iterations: int = 200) -> DataFrame:
     """Three-state Gaussian HMM on (return, volatility, VIX) per symbol, Viterbi-decoded."""
     cols = features.select("symbol", "date", "return_1d", "volatility_20d", "vix")
+    ship_library(features.sparkSession)
     return cols.groupBy("symbol").applyInPandas(_hmm_group(iterations), HMM_SCHEMA)
 
 
@@ -107,6 +109,7 @@ def _kmeans_group(k: int, starts: int, seed: int):
 def kmeans_regimes(features: DataFrame, k: int = 3, starts: int = 10, seed: int = 42) -> DataFrame:
     """k-means on standardised return, volatility, drawdown and VIX per symbol."""
     cols = features.select("symbol", "date", *KMEANS_INPUTS)
+    ship_library(features.sparkSession)
     return cols.groupBy("symbol").applyInPandas(_kmeans_group(k, starts, seed), KMEANS_SCHEMA)
 
 
@@ -267,6 +270,7 @@ def regime_factor_importance(feature_rows: DataFrame, labels: DataFrame, names:
                              trees: int = 100, depth: int = 4, rate: float = 0.05) -> DataFrame:
     """Per (symbol, regime) with enough rows, boosted trees on that regime's days; top features."""
     j = feature_rows.select("symbol", "date", *names, target).join(labels, ["symbol", "date"])
+    ship_library(feature_rows.sparkSession)
     return j.groupBy("symbol", "regime").applyInPandas(
         _importance_group(names, target, top, trees, depth, rate, min_rows), IMPORTANCE_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session clock, AQE for runtime re-planning and skew,
@@ -38,3 +40,31 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession | None = None) -> None:
+    """Make the package importable in the Python workers of ``spark``'s application.
+
+    Grouped pandas steps pickle library functions by reference, so every executor must be
+    able to import ``barrelscope``. When the package is loaded from a source folder, that
+    folder is registered once per application with ``addFile``; Spark copies it into each
+    executor's file root, which Python workers put on their import path. A package loaded
+    from a shipped archive or an installed wheel is left as it is.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    app = context.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package) and "site-packages" not in package:
+        context.addFile(package, recursive=True)
+    _SHIPPED.add(app)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from barrelscope.functions.columns import polarity_label, rnd
 from barrelscope.functions.text import story_key
 from barrelscope.operators.sentiment import rule_score
+from barrelscope.session import ship_library
 
 KEPT_COLUMNS = ["topic", "seq", "ts", "arrived_at", "headline", "source", "score", "label"]
 _STATE_OUT = "topic string, seq long, ts timestamp, arrived_at timestamp, headline string, source string"
@@ -49,6 +50,7 @@ def score_kept(kept: DataFrame) -> DataFrame:
 def dedupe_and_score_stream(items: DataFrame, min_length: int = 15) -> DataFrame:
     """Per (topic, story key) admit the first headline ever seen; score it by rule."""
     rows = admissible(items, min_length)
+    ship_library(items.sparkSession)
     kept = rows.groupBy("topic", "_key").applyInPandasWithState(
         _first_unseen, _STATE_OUT, "seq long", "append", GroupStateTimeout.NoTimeout)
     return score_kept(kept).select(*KEPT_COLUMNS)
