@@ -139,11 +139,12 @@ def labels_of(primary: DataFrame, method: str = "primary") -> DataFrame:
 
 
 def _grid(spark, symbols: DataFrame, names: list[str], cols: list[str]) -> DataFrame:
-    """Every symbol crossed with a fixed small list (at most 9 rows, broadcast)."""
+    """Every symbol with each entry of a fixed small list (at most 9 combinations), expanded
+    from a literal array on the symbol's own row, so no join is needed."""
     import itertools
     rows = list(itertools.product(*([REGIMES] * len(cols)))) if names is None else [(n,) for n in names]
-    lit = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    return symbols.crossJoin(F.broadcast(lit))
+    entries = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(row, cols)]) for row in rows])
+    return symbols.select(*symbols.columns, F.inline(entries))
 
 
 def regime_transitions(labels: DataFrame) -> DataFrame:

@@ -165,12 +165,11 @@ def stale_series(bars: DataFrame, as_of=None, max_age_days: int = 3) -> DataFram
     """Age in days of each symbol's latest clean bar against ``as_of``.
 
     ``as_of`` defaults to the greatest date of any clean bar (one global max, a tiny
-    aggregate joined back as a single row).
+    aggregate evaluated once as a scalar subquery).
     """
     last = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
     if as_of is None:
-        ref = last.agg(F.max("last_date").alias("_as_of"))
-        last = last.crossJoin(F.broadcast(ref))
+        last = last.withColumn("_as_of", last.agg(F.max("last_date")).scalar())
     else:
         last = last.withColumn("_as_of", F.lit(as_of).cast("date"))
     age = F.datediff("_as_of", "last_date")

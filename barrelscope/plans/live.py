@@ -81,9 +81,9 @@ def headline_feed(spark: SparkSession, root: str, as_of=None, window: int = 120,
     """The live window's headlines per topic, latest arrival first."""
     kept = run_headline_stream(spark, root, run_dir(spark, "live"))
     from pyspark.sql import Window
-    ref = kept.agg(F.max("arrived_at").alias("_as_of")) if as_of is None else \
-        spark.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    k = kept.crossJoin(F.broadcast(ref))
+    # The default reference time is one global max, evaluated once as a scalar subquery.
+    ref = kept.agg(F.max("arrived_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    k = kept.withColumn("_as_of", ref)
     cond = (F.col("arrived_at") <= F.col("_as_of")) & (F.col("ts") < F.col("_as_of")) & \
         (F.col("ts") >= F.col("_as_of") - F.expr(f"INTERVAL {window} MINUTES"))
     if label is not None:

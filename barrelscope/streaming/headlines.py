@@ -134,10 +134,15 @@ def tick_range(kept: DataFrame, cadence: int = 10) -> DataFrame:
                     ceil_to(F.max("arrived_at"), cadence).alias("last_tick"))
 
 
-def within_ticks(df: DataFrame, kept: DataFrame, cadence: int = 10) -> DataFrame:
+def tick_bounds(kept: DataFrame, cadence: int = 10) -> tuple[Column, Column]:
+    """First and last tick as scalar subqueries: two global aggregates evaluated once."""
     r = tick_range(kept, cadence)
-    return df.crossJoin(F.broadcast(r)).filter(
-        (F.col("tick") >= F.col("first_tick")) & (F.col("tick") <= F.col("last_tick"))).drop("first_tick", "last_tick")
+    return r.select("first_tick").scalar(), r.select("last_tick").scalar()
+
+
+def within_ticks(df: DataFrame, kept: DataFrame, cadence: int = 10) -> DataFrame:
+    first, last = tick_bounds(kept, cadence)
+    return df.filter((F.col("tick") >= first) & (F.col("tick") <= last))
 
 
 def arrivals_per_tick(kept: DataFrame, cadence: int = 10) -> DataFrame:
@@ -147,10 +152,10 @@ def arrivals_per_tick(kept: DataFrame, cadence: int = 10) -> DataFrame:
 
 def counters(per_tick: DataFrame, kept: DataFrame, cadence: int = 10) -> DataFrame:
     """Zero-filled per-topic tick series of new headlines with the running total."""
-    r = tick_range(kept, cadence)
+    _, last = tick_bounds(kept, cadence)
     starts = per_tick.groupBy("topic").agg(F.min("tick").alias("_start"))
-    grid = starts.crossJoin(F.broadcast(r)).select(
-        "topic", F.explode(F.sequence("_start", "last_tick", F.expr(f"INTERVAL {cadence} MINUTES"))).alias("tick"))
+    grid = starts.select(
+        "topic", F.explode(F.sequence("_start", last, F.expr(f"INTERVAL {cadence} MINUTES"))).alias("tick"))
     j = grid.join(per_tick, ["topic", "tick"], "left").withColumn("new_headlines", F.coalesce("new_headlines", F.lit(0)).cast("long"))
     from pyspark.sql import Window
     total = F.sum("new_headlines").over(Window.partitionBy("topic").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0))
