@@ -22,5 +22,5 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
         "_offset", F.coalesce(F.sum("_n").over(
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")) \
+    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")) \
         .drop("_pid", "_local", "_offset")

@@ -140,7 +140,7 @@ def risk_ranking(current: DataFrame, instruments: DataFrame) -> DataFrame:
     joined = current.join(instruments.select("symbol", "name", "topic"), "symbol", "left")
     order = [(F.col("risk_label") == "NO DATA").asc(), F.col("risk_score").asc(), F.col("symbol").asc()]
     ranked = global_rank(joined, order)
-    return ranked.select("rank", "symbol", F.regexp_replace("name", r"^\s+|\s+$", "").alias("name"),
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "symbol", F.regexp_replace("name", r"^\s+|\s+$", "").alias("name"),
                          "topic", "date", "risk_score", "risk_label")
 
 
