@@ -35,10 +35,25 @@ def build_session(master: str | None = None, app_name: str = "barrelscope",
     return spark
 
 
+# Stateful streams (headline dedupe keeps one entry per story ever seen) keep their state in
+# RocksDB on executor disk rather than on the JVM heap, with changelog checkpoints so each
+# micro-batch uploads only what changed. A provider the user chose is kept; a restarted query
+# uses the provider recorded in its checkpoint.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_CONF = {
+    STATE_STORE_KEY: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library relies on to an existing session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, _DEFAULT_STATE_STORE):
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
     return spark
 
 
