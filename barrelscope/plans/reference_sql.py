@@ -269,6 +269,29 @@ FROM s
 """
 
 
+# Macro values as-of each clean bar: latest load per (series, date), value parsed as a number
+# after trimming, observations with a value only, then DuckDB's ASOF JOIN per series.
+MACRO_VALUES_AS_OF_BARS_SQL = CLEAN_BARS + rf""",
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT o.series_id, o.obs_date, o.value, row_number() OVER (PARTITION BY o.series_id, o.obs_date
+             ORDER BY o.loaded_at DESC NULLS LAST, o.value DESC NULLS LAST) AS rn
+    FROM macro_observations o WHERE o.series_id IN (SELECT series_id FROM macro_series)) WHERE rn = 1),
+parsed AS (
+  SELECT l.series_id, m.frequency, l.obs_date,
+         regexp_replace(l.value, '^{_WS}+|{_WS}+$', '', 'g') AS t
+  FROM latest l JOIN macro_series m ON l.series_id = m.series_id),
+known AS (
+  SELECT series_id, frequency, obs_date, CAST(t AS DOUBLE) AS value FROM parsed
+  WHERE regexp_matches(t, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')),
+bar_series AS (
+  SELECT c.symbol, c.date, c.close, s.series_id FROM clean c CROSS JOIN (SELECT DISTINCT series_id FROM known) s)
+SELECT b.symbol, b.date, b.close, k.series_id, k.frequency, k.obs_date, k.value,
+       CAST(datediff('day', k.obs_date, b.date) AS INTEGER) AS age_days
+FROM bar_series b ASOF JOIN known k ON b.series_id = k.series_id AND b.date >= k.obs_date
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -292,4 +315,5 @@ def oracle_queries() -> dict[str, str]:
         "top_sources": BUSIEST_SOURCES_SQL,
         "dictionary_score": LEXICON_COUNT_SCORE_SQL,
         "rule_score": LEXICON_RULE_SCORE_SQL,
+        "macro_asof_bars": MACRO_VALUES_AS_OF_BARS_SQL,
     }
