@@ -35,9 +35,10 @@ def admissible(items: DataFrame, min_length: int = 15) -> DataFrame:
 def _first_unseen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
+    frames = [b for b in batches if len(b)]
+    if not frames:
         return
+    rows = pd.concat(frames, ignore_index=True)
     first = rows.sort_values("seq", kind="mergesort").iloc[[0]]
     state.update((int(first["seq"].iloc[0]),))
     yield first[["topic", "seq", "ts", "arrived_at", "headline", "source"]]
