@@ -34,8 +34,17 @@ def weak_label_corpus(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.weak_label_corpus(spark)
 
 
+_SCORERS: dict[str, sentiment.LearnedScorer] = {}
+
+
 def learned_scorer(spark: SparkSession) -> sentiment.LearnedScorer:
-    return sentiment.LearnedScorer.fit(sentiment.weak_label_corpus(spark))
+    """The learned scorer, fitted once per application. Its training corpus is fixed (built
+    from the lexicon, not from the feed), so every fit in one application gives the same
+    model; later jobs reuse it instead of re-running the optimiser's iterations."""
+    app = spark.sparkContext.applicationId
+    if app not in _SCORERS:
+        _SCORERS[app] = sentiment.LearnedScorer.fit(sentiment.weak_label_corpus(spark))
+    return _SCORERS[app]
 
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
