@@ -138,7 +138,7 @@ def labels_of(primary: DataFrame, method: str = "primary") -> DataFrame:
     return primary.select("symbol", "date", F.col(col).alias("regime")).filter(F.col("regime").isNotNull())
 
 
-def _grid(spark, symbols: DataFrame, names: list[str], cols: list[str]) -> DataFrame:
+def _grid(symbols: DataFrame, names: list[str] | None, cols: list[str]) -> DataFrame:
     """Every symbol with each entry of a fixed small list (at most 9 combinations), expanded
     from a literal array on the symbol's own row, so no join is needed."""
     import itertools
@@ -153,7 +153,7 @@ def regime_transitions(labels: DataFrame) -> DataFrame:
     pairs = labels.select("symbol", F.col("regime").alias("from_regime"),
                           F.lead("regime").over(w).alias("to_regime")).filter(F.col("to_regime").isNotNull())
     counts = pairs.groupBy("symbol", "from_regime", "to_regime").agg(F.count(F.lit(1)).alias("transitions"))
-    grid = _grid(labels.sparkSession, labels.select("symbol").distinct(), None, ["from_regime", "to_regime"])
+    grid = _grid(labels.select("symbol").distinct(), None, ["from_regime", "to_regime"])
     j = grid.join(counts, ["symbol", "from_regime", "to_regime"], "left") \
         .withColumn("transitions", F.coalesce("transitions", F.lit(0)).cast("long"))
     total = F.sum("transitions").over(Window.partitionBy("symbol", "from_regime"))
@@ -193,7 +193,7 @@ def regime_breakdown(features: DataFrame, labels: DataFrame) -> DataFrame:
     j = features.select("symbol", "date", "return_1d", "volatility_20d").join(labels, ["symbol", "date"])
     agg = j.groupBy("symbol", "regime").agg(F.count(F.lit(1)).alias("days"), F.avg("return_1d").alias("_r"),
                                             F.avg("volatility_20d").alias("_v"))
-    grid = _grid(labels.sparkSession, labels.select("symbol").distinct(), list(REGIMES), ["regime"])
+    grid = _grid(labels.select("symbol").distinct(), list(REGIMES), ["regime"])
     g = grid.join(agg, ["symbol", "regime"], "left").withColumn("days", F.coalesce("days", F.lit(0)).cast("long"))
     total = F.sum("days").over(Window.partitionBy("symbol"))
     return g.select("symbol", "regime", "days", rnd(100.0 * F.col("days") / total, 1).alias("percent"),
