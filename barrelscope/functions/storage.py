@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints, read from the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    """The shared folder for tables and checkpoints, read from the session.
+
+    Without a checkpoint folder it is the warehouse, which every executor reaches too.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
+        or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

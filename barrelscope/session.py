@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -60,14 +63,24 @@ def configure(spark: SparkSession) -> SparkSession:
 _SHIPPED: set[str] = set()
 
 
+def package_archive(folder: str) -> str:
+    """Write the package's Python and SQL files as ``barrelscope.zip`` in ``folder``; return its path."""
+    package = Path(__file__).resolve().parent
+    archive = os.path.join(folder, "barrelscope.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                out.write(path, path.relative_to(package.parent))
+    return archive
+
+
 def ship_library(spark: SparkSession | None = None) -> None:
     """Make the package importable in the Python workers of ``spark``'s application.
 
-    Grouped pandas steps pickle library functions by reference, so every executor must be
-    able to import ``barrelscope``. When the package is loaded from a source folder, that
-    folder is registered once per application with ``addFile``; Spark copies it into each
-    executor's file root, which Python workers put on their import path. A package loaded
-    from a shipped archive or an installed wheel is left as it is.
+    Python steps pickle library functions by reference, so every executor must be able to
+    import ``barrelscope``. When the package is loaded from a source folder, it is zipped and
+    registered once per application with ``addPyFile``, as ``spark-submit --py-files`` would
+    do. A package loaded from a shipped archive or an installed wheel is left as it is.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -79,7 +92,7 @@ def ship_library(spark: SparkSession | None = None) -> None:
     app = context.applicationId
     if app in _SHIPPED:
         return
-    package = os.path.dirname(os.path.abspath(__file__))
-    if os.path.isdir(package) and "site-packages" not in package:
-        context.addFile(package, recursive=True)
+    package = Path(__file__).resolve().parent
+    if package.is_dir() and "site-packages" not in package.parts:
+        context.addPyFile(package_archive(tempfile.mkdtemp(prefix="barrelscope-")))
     _SHIPPED.add(app)
