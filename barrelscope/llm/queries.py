@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelscope.llm import leaks, lines, pieces, shards, simhash, toxicity, weighted
-from barrelscope.llm.tables import read
+from barrelscope.llm import leaks, likelihood, lines, passages, pieces, secrets, shards, simhash, toxicity, weighted
+from barrelscope.llm.tables import NO_ID, read, store
 
 
 def _fold(folds: int) -> Column:
@@ -65,3 +65,23 @@ def weighted_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text."""
     return pieces.encode(read(spark, root, "documents"), piece_model())
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability, learned from all documents outside fold 2 of 7."""
+    held_out = _fold(7) == 2
+    scored = likelihood.document_scores(read(spark, root, "documents"), ~held_out, piece_model())
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The spans of 20 words or more that a document repeats of earlier ones."""
+    found = passages.repeated_spans(read(spark, root, "documents"), min_words=20)
+    return found.select(F.when(F.col("_id") != NO_ID, F.col("_id")).alias("doc_id"), F.col("_text").alias("text_hash"), "spans")
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests and places of likely secrets in all documents."""
+    docs = read(spark, root, "documents")
+    found = store(secrets.candidates(docs, secrets.dictionary(docs)), "secrets")
+    return secrets.findings(found, secrets.train(secrets.weak_labels(found)))
