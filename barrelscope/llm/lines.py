@@ -59,7 +59,8 @@ def _dropped(docs: DataFrame, min_chars: int, min_docs: int, batches: int) -> Da
     cuts = lines.agg(F.percentile_approx("_id", [i / batches for i in range(1, batches)])).first()[0] or []
     common = lines.groupBy(*HASH).agg(F.countDistinct("_id").alias("docs")).where(F.col("docs") >= min_docs).select(*HASH)
     batch = reduce(lambda so_far, cut: so_far + (F.col("_id") <= cut).cast("int"), cuts, F.lit(0))
-    met = store(lines.join(common, HASH).groupBy(batch.alias("batch"), *HASH).agg(F.max("_id").alias("keeper")), "lines")
+    # Grouped before the join, so that a line that most documents share never meets in one task.
+    met = store(lines.groupBy(batch.alias("batch"), *HASH).agg(F.max("_id").alias("keeper")).join(common, HASH), "lines")
     runs = Runs()
     for number in range(batches):
         runs.take(met.where(F.col("batch") == number).select(*HASH, "keeper"))
