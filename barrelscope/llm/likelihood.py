@@ -43,42 +43,62 @@ class Lattice:
     """Log weights of pieces that begin a word, of those that go on, and of stopping."""
 
     def __init__(self, first: dict[str, float], later: dict[str, float], stop: float, byte: float) -> None:
-        self.first, self.later, self.stop, self.byte = first, later, stop, byte
-        self.longest = max(map(len, [*first, *later]), default=1)
+        self.first, self.later, self.stop, self.byte = self._with_prefixes(first), self._with_prefixes(later), stop, byte
 
-    def edges(self, word: str) -> Iterator[list[tuple[int, str | None, float]]]:
+    @staticmethod
+    def _with_prefixes(pieces: dict[str, float]) -> dict[str, float | None]:
+        """Also None for each beginning of a piece that is none itself, so that a search can end early."""
+        return {p[:n]: None for p in pieces for n in range(1, len(p))} | pieces
+
+    def edges(self, word: str) -> list[list[tuple[int, str | None, float]]]:
         """For each end position from 1: (start, piece, log weight); a character that no piece has counts by its bytes."""
-        for end in range(1, len(word) + 1):
-            found = [(i, p, w) for i in range(max(0, end - self.longest), end)
-                     if (w := (self.later if i else self.first).get(p := word[i:end])) is not None]
-            if word[end - 1] not in self.later and end > 1:
-                found.append((end - 1, None, self.byte * len(word[end - 1].encode("utf-8", "replace"))))
-            yield found
-
-    def forward(self, word: str) -> list[float]:
+        ends: list[list] = [[] for _ in word]
+        pieces = self.first
+        for start in range(len(word)):
+            for end in range(start, len(word)):
+                piece = word[start:end + 1]
+                weight = pieces.get(piece, 0)
+                if weight == 0:
+                    break
+                if weight is not None:
+                    ends[end].append((start, piece, weight))
+            pieces = self.later
+            if start and self.later.get(word[start]) is None:
+                ends[start].append((start, None, self.byte * len(word[start].encode("utf-8", "replace"))))
+        return ends
+
+    @staticmethod
+    def forward(edges: list[list[tuple[int, str | None, float]]]) -> list[float]:
         """Log of the summed weight of all segmentations up to each position."""
-        reached = [0.0]
-        for found in self.edges(word):
+        reached, exp, log = [0.0], math.exp, math.log
+        for found in edges:
+            if len(found) == 1:
+                reached.append(reached[found[0][0]] + found[0][2])
+                continue
             paths = [reached[i] + w for i, _, w in found]
             top = max(paths, default=-math.inf)
-            reached.append(top + math.log(sum(math.exp(p - top) for p in paths)) if top > -math.inf else top)
+            reached.append(top + log(sum([exp(p - top) for p in paths])) if top > -math.inf else top)
         return reached
 
     def log_probability(self, word: str) -> float:
-        return self.forward(START + word)[-1] + self.stop
+        return self.forward(self.edges(START + word))[-1] + self.stop
 
     def expected(self, word: str, times: int, counts: dict[tuple[bool, str], float]) -> None:
         """Add the expected number of uses of each piece in ``times`` occurrences of ``word``."""
-        word = START + word
-        reached, edges = self.forward(word), list(self.edges(word))
-        left = [-math.inf] * len(word) + [0.0]
-        for end in range(len(word), 0, -1):
+        edges, exp = self.edges(START + word), math.exp
+        reached = self.forward(edges)
+        whole = reached[-1]
+        left = [-math.inf] * len(edges) + [0.0]
+        for end in range(len(edges), 0, -1):
+            rest = left[end]
+            if rest == -math.inf:
+                continue
             for start, piece, weight in edges[end - 1]:
-                rest = weight + left[end]
+                path = weight + rest
                 if piece is not None:
-                    counts[start > 0, piece] += times * math.exp(min(0.0, reached[start] + rest - reached[-1]))
-                high, low = max(left[start], rest), min(left[start], rest)
-                left[start] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
+                    counts[start > 0, piece] += times * exp(min(0.0, reached[start] + path - whole))
+                other = left[start]
+                left[start] = path if other == -math.inf else max(other, path) + math.log1p(exp(-abs(other - path)))
 
 
 def vocabulary_lattice(model: bytes, counts: dict[tuple[bool, str], float] | None = None, words: float = 0.0) -> Lattice:
