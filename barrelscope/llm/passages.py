@@ -52,7 +52,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     ship_library(docs.sparkSession)
     units = store(docs.select(*doc_key(), "text").mapInArrow(_units, "_id long, _text long, place int, start int, end int, words int, digest long"), "sentences")
     at = F.struct("_id", "_text", "place")
-    firsts = units.groupBy("digest", "words").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("digest", "words", "first")
+    # Stored, so that the join below reads plain rows on both sides and Spark can split a digest that most documents share.
+    firsts = store(units.groupBy("digest", "words").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("digest", "words", "first"), "sentences")
     later = units.join(firsts, ["digest", "words"]).where(at != F.col("first"))
     found = later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("place", "start", "end", "words"))).alias("units"))
     # Neighbours are merged: a sentence right after the last span's place extends it.
