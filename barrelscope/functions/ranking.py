@@ -1,8 +1,10 @@
 """Distributed global ranking.
 
 A window without a partition key moves every row to one task. Instead, rows are
-range-partitioned on the sort key, numbered within each partition, and shifted by the row
-counts of the partitions before them (one small row per partition, broadcast).
+range-partitioned on the sort key and stored with their partition's number, then numbered
+within each partition and shifted by the row counts of the partitions before them (one small
+row per partition, broadcast). Storing them first matters: a range partitioning samples its
+input, so two runs of it may cut at different places and would give numbers twice.
 """
 
 from __future__ import annotations
@@ -10,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelscope.functions.storage import run_dir, write_and_reload
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based dense position ``name`` over all rows ordered by ``order``."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parts = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    parts = write_and_reload(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()),
+                             run_dir(df.sparkSession, "ranking"))
     local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

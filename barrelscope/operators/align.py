@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelscope.functions.joins import join_small
 
 
 def align_closes(bars: DataFrame, symbols: list[str], value: str = "close") -> DataFrame:
@@ -47,6 +46,6 @@ def macro_asof(bars: DataFrame, macro: DataFrame) -> DataFrame:
     """
     last_day = bars.agg(F.max("date")).scalar()
     days = observation_days(macro, last_day).withColumnRenamed("day", "date")
-    out = join_small(bars.select("symbol", "date", "close"), days, "date")
+    out = bars.select("symbol", "date", "close").join(days, "date")
     return out.select("symbol", "date", "close", "series_id", "frequency", "obs_date", "value",
                       F.datediff("date", "obs_date").alias("age_days"))

@@ -129,16 +129,14 @@ def add_spread(df: DataFrame, instruments: DataFrame, companions: DataFrame) ->
     """Companion close minus own close on the same date; no carrying forward.
 
     ``companions`` are clean bars (symbol, date, close) in which benchmarks are looked up.
-    Only benchmark symbols' bars are looked up; they are broadcast when their counted size
-    allows, so the bars keep their per-symbol layout, and joined by a shuffle otherwise.
+    Only benchmark symbols' bars are looked up. Spark broadcasts them if they are small enough.
     """
-    from barrelscope.functions.joins import join_small
     pair = instruments.select("symbol", "companion")
     targets = pair.select(F.col("companion").alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
-    comp = companions.join(F.broadcast(targets), "symbol", "left_semi").select(
+    comp = companions.join(targets, "symbol", "left_semi").select(
         F.col("symbol").alias("companion"), "date", F.col("close").alias("_cclose"))
-    out = df.join(F.broadcast(pair), "symbol", "left")
-    out = join_small(out, comp, ["companion", "date"], "left")
+    out = df.join(pair, "symbol", "left")
+    out = out.join(comp, ["companion", "date"], "left")
     return out.withColumn("spread", F.col("_cclose") - F.col("close")).drop("_cclose")
 
 

@@ -97,6 +97,7 @@ KMEANS_INPUTS = ["return_1d", "volatility_20d", "drawdown", "vix"]
 
 def _kmeans_group(k: int, starts: int, seed: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")  # seeded starts pick rows by place
         x = pdf[KMEANS_INPUTS].to_numpy(dtype=float)
         sd = x.std(axis=0)
         z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)

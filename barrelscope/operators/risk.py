@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelscope.functions.columns import clip, div, rnd
-from barrelscope.functions.joins import join_small
 from barrelscope.functions.ranking import global_rank
 from barrelscope.functions.windows import series
 from barrelscope.operators import features as feat
@@ -280,14 +279,14 @@ def asof_signals(quotes: DataFrame, signals: DataFrame) -> DataFrame:
     The tick table is the largest input and is skewed toward a few symbols, so it is not
     shuffled by symbol. The as-of step runs on the small set of distinct (symbol, tick day)
     pairs (:func:`asof_before`); the resolved signals, one row per (symbol, tick day), then
-    join the ticks on that pair, broadcast when their checked size allows.
+    join the ticks on that pair.
     """
     ticks = quotes.dropDuplicates(["quote_id"]).withColumn("_day", F.to_date("ts"))
-    days = ticks.select("symbol", "_day").distinct()
+    days = quotes.select("symbol", F.to_date("ts").alias("_day")).distinct()
     sig = with_risk(signals).select("symbol", F.col("date").alias("signal_date"),
                                     F.col("price").alias("signal_price"), "trend", "rsi", "risk_score")
     resolved = asof_before(days, sig.select("symbol", F.col("signal_date").alias("date"))) \
         .join(sig, ["symbol", "signal_date"], "left")
-    out = join_small(ticks, resolved, ["symbol", "_day"], "left")
+    out = ticks.join(resolved, ["symbol", "_day"], "left")
     return out.select("quote_id", "symbol", "ts", "price", "signal_date", "signal_price",
                       "trend", "rsi", "risk_score")

@@ -22,9 +22,6 @@ from barrelscope.sources.tables import read_table
 from barrelscope.streaming import feeds
 from barrelscope.streaming import headlines as hl
 
-WATERMARK_SLACK_MINUTES = 60
-
-
 def run_headline_stream(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """Stage 1: dedupe and score the feed into ``out``/kept; returns the kept table."""
     items = feeds.table_stream(spark, root, "news_items", max_files)
@@ -33,26 +30,29 @@ def run_headline_stream(spark: SparkSession, root: str, out: str, max_files: int
     return spark.read.schema(kept.schema).parquet(os.path.join(out, "kept"))
 
 
+def _run_touched(spark: SparkSession, out: str, name: str, cadence: int, place, aggregate) -> DataFrame:
+    """(topic, tick) groups of the kept headlines: those that new headlines touch are computed anew."""
+    folder, path = os.path.join(out, "kept"), os.path.join(out, f"{name}_{cadence}")
+    stored = spark.read.parquet(folder)
+
+    def table(touched: DataFrame) -> DataFrame:
+        return aggregate(place(spark.read.schema(stored.schema).parquet(folder)).join(touched, ["topic", "tick"], "left_semi"))
+
+    stream = spark.readStream.schema(stored.schema).parquet(folder)
+    feeds.run_to_end(feeds.recompute_touched(
+        stream, lambda batch: place(batch).select("topic", "tick").distinct(), table, path, os.path.join(out, f"_cp_{name}_{cadence}")))
+    return feeds.read_latest(spark, path, ["topic", "tick"])
+
+
 def run_window_stream(spark: SparkSession, out: str, cadence: int = 10, window: int = 120) -> DataFrame:
-    """Stage 2: per (topic, tick) window statistics from the kept stream, update mode."""
-    kept_schema = spark.read.parquet(os.path.join(out, "kept")).schema
-    kept = spark.readStream.schema(kept_schema).parquet(os.path.join(out, "kept"))
-    ticked = hl.with_ticks(kept, cadence, window).withWatermark(
-        "tick", f"{window + WATERMARK_SLACK_MINUTES} minutes")
-    path = os.path.join(out, f"windows_{cadence}")
-    feeds.run_to_end(feeds.versioned_upsert(hl.window_table(ticked), path, os.path.join(out, f"_cp_windows_{cadence}")))
-    kept_all = spark.read.parquet(os.path.join(out, "kept"))
-    return hl.within_ticks(feeds.read_latest(spark, path, ["topic", "tick"]), kept_all, cadence)
+    """Stage 2: per (topic, tick) window statistics over the kept headlines."""
+    windows = _run_touched(spark, out, "windows", cadence, lambda kept: hl.with_ticks(kept, cadence, window), hl.window_table)
+    return hl.within_ticks(windows, spark.read.parquet(os.path.join(out, "kept")), cadence)
 
 
 def run_counter_stream(spark: SparkSession, out: str, cadence: int = 10) -> DataFrame:
-    kept_schema = spark.read.parquet(os.path.join(out, "kept")).schema
-    kept = spark.readStream.schema(kept_schema).parquet(os.path.join(out, "kept"))
-    tagged = kept.withColumn("tick", hl.ceil_to("arrived_at", cadence)).withWatermark("tick", f"{cadence} minutes")
-    per_tick = tagged.groupBy("topic", "tick").agg(F.count(F.lit(1)).alias("new_headlines"))
-    path = os.path.join(out, f"counts_{cadence}")
-    feeds.run_to_end(feeds.versioned_upsert(per_tick, path, os.path.join(out, f"_cp_counts_{cadence}")))
-    return feeds.read_latest(spark, path, ["topic", "tick"])
+    return _run_touched(spark, out, "counts", cadence, lambda kept: kept.withColumn("tick", hl.ceil_to("arrived_at", cadence)),
+                        lambda rows: rows.groupBy("topic", "tick").agg(F.count(F.lit(1)).alias("new_headlines")))
 
 
 def stream_dedupe_score(spark: SparkSession, root: str) -> DataFrame:
@@ -100,19 +100,27 @@ def append_new_headlines(spark: SparkSession, root: str) -> DataFrame:
     return news_ingest.append_to_log(spark, kept, os.path.join(out, "headline_log"))
 
 
-def run_quote_stream(spark: SparkSession, root: str, out: str, late_minutes: int = 24 * 60) -> DataFrame:
-    """Quote stream in arrival order: re-sent prints dropped within the watermark, then a
-    per-symbol running state of the latest print and print counts (update mode)."""
-    q = feeds.table_stream(spark, root, "quote_ticks").withWatermark("received_at", f"{late_minutes} minutes")
-    unique = q.dropDuplicatesWithinWatermark(["quote_id"])
-    feeds.run_to_end(feeds.append_stream(unique, os.path.join(out, "prints"), os.path.join(out, "_cp_prints")))
-    prints = spark.readStream.schema(unique.schema).parquet(os.path.join(out, "prints"))
+def run_quote_stream(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Per symbol the latest print and print counts, each ``quote_id`` counted once however late it is sent again.
+
+    Every micro-batch stores the prints that no earlier batch has; the result is one grouped
+    pass over the stored prints.
+    """
+    path = os.path.join(out, "prints")
+    columns = ["quote_id", "symbol", "ts", "price"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*columns).dropDuplicates(["quote_id"])
+        if batch_id:
+            earlier = spark.read.parquet(path).where(F.col("batch") < batch_id).select("quote_id")
+            new = new.join(earlier, "quote_id", "left_anti")
+        new.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    stream = feeds.table_stream(spark, root, "quote_ticks", max_files)
+    feeds.run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(out, "_cp_prints")))
     bad = F.col("price").isNull() | (F.col("price") <= 0)
-    state = prints.groupBy("symbol").agg(F.max(F.struct("ts", "quote_id", "price")).alias("_last"),
-                                         F.count(F.lit(1)).alias("prints"), F.count_if(bad).alias("bad_prints"))
-    path = os.path.join(out, "quote_state")
-    feeds.run_to_end(feeds.versioned_upsert(state, path, os.path.join(out, "_cp_quote_state")))
-    return feeds.read_latest(spark, path, ["symbol"])
+    return spark.read.parquet(path).groupBy("symbol").agg(
+        F.max(F.struct("ts", "quote_id", "price")).alias("_last"), F.count(F.lit(1)).alias("prints"), F.count_if(bad).alias("bad_prints"))
 
 
 def stream_latest_quote(spark: SparkSession, root: str) -> DataFrame:
@@ -157,16 +165,16 @@ def _risk_history_rows(spark: SparkSession, root: str, out: str, cadence: int =
                     "news_weight_source", "headlines_in_window")
 
 
-def stream_history_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Risk history per (symbol, cycle) and sentiment history per active topic window,
-    appended through checkpointed file sinks; returns the stored risk history."""
-    out = run_dir(spark, "history")
+def stream_history_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Risk history per (symbol, cycle) and sentiment history per active topic window.
+
+    ``out`` is the folder that keeps the history between runs, by default a new one. A run
+    appends the cycles that the history lacks; running again on the same feed adds nothing.
+    """
+    out = out or run_dir(spark, "history")
     rows = _risk_history_rows(spark, root, out)
-    staged = write_and_reload(rows, os.path.join(out, "risk_rows"))
-    stream = spark.readStream.schema(staged.schema).parquet(os.path.join(out, "risk_rows"))
-    feeds.run_to_end(feeds.append_stream(stream, os.path.join(out, "risk_history"), os.path.join(out, "_cp_risk_history")))
     _sentiment_history(spark, out, 10)
-    return spark.read.schema(staged.schema).parquet(os.path.join(out, "risk_history"))
+    return news_ingest.append_missing(rows, os.path.join(out, "risk_history"), ["symbol", "timestamp"])
 
 
 def _sentiment_history(spark: SparkSession, out: str, cadence: int) -> DataFrame:
@@ -174,7 +182,7 @@ def _sentiment_history(spark: SparkSession, out: str, cadence: int) -> DataFrame
     rows = windows.select("topic", F.col("tick").alias("timestamp"), rnd("mean_raw", 4).alias("mean_sentiment"),
                           rnd("bullish_raw", 3).alias("bullish_pct"), rnd("bearish_raw", 3).alias("bearish_pct"),
                           "headline_count", hl.signal_of(F.col("mean_raw")).alias("signal"))
-    return write_and_reload(rows, os.path.join(out, f"sentiment_history_{cadence}"))
+    return news_ingest.append_missing(rows, os.path.join(out, f"sentiment_history_{cadence}"), ["topic", "timestamp"])
 
 
 def live_sentiment_monitor(spark: SparkSession, root: str, cadence: int = 15) -> DataFrame:

@@ -29,11 +29,6 @@ def rule_score(spark: SparkSession, root: str) -> DataFrame:
     return s.withColumn("label", polarity_label("rule_score"))
 
 
-def weak_label_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The weakly labelled training corpus (built from the lexicon, not from the feed)."""
-    return sentiment.weak_label_corpus(spark)
-
-
 _SCORERS: dict[str, sentiment.LearnedScorer] = {}
 
 

@@ -79,3 +79,35 @@ def test_window_membership_rules(spark):
     ticks = hl.with_ticks(kept, 10, 120).toPandas()
     assert set(ticks.seq) == {1}
     assert ticks.tick.min() == pd.Timestamp(t) and len(ticks) == 12
+
+
+def test_headline_dated_ahead_keeps_later_windows(spark):
+    """Made-up headlines: the first is dated hours after its arrival."""
+    import datetime as dt
+    t = dt.datetime(2026, 7, 1, 10, 0)
+    rows = [(1, t + dt.timedelta(hours=4, minutes=41), t), (2, t + dt.timedelta(minutes=18), t + dt.timedelta(minutes=20)),
+            (3, t + dt.timedelta(minutes=38), t + dt.timedelta(minutes=40))]
+    schema = "topic string, seq long, ts timestamp, arrived_at timestamp, headline string, source string, score double, label string"
+    out = tempfile.mkdtemp(prefix="live-")
+    for n, (seq, ts, arrived) in enumerate(rows):
+        spark.createDataFrame([("oil", seq, ts, arrived, f"h{seq}", "s", 0.5, "bullish")], schema).write.mode("append").parquet(os.path.join(out, "kept"))
+        windows = live.run_window_stream(spark, out, 10)
+        counts = live.run_counter_stream(spark, out, 10)
+    kept = spark.read.parquet(os.path.join(out, "kept"))
+    batch = hl.within_ticks(hl.window_table(hl.with_ticks(kept, 10, 120)), kept, 10)
+    pick = lambda df: sorted((r.tick, r.headline_count, r.mean_raw) for r in df.collect())
+    assert pick(windows) == pick(batch) and len(pick(batch)) == 3
+    assert sorted(r.new_headlines for r in counts.collect()) == [1, 1, 1]
+
+
+def test_print_sent_again_days_later_counts_once(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 12, 1, 10, 0)
+    schema = SCHEMAS["quote_ticks"]
+    row = lambda q, day, price: {"quote_id": q, "symbol": "X", "ts": t, "received_at": t + dt.timedelta(days=day), "price": price, "size": 1, "venue": "v"}
+    feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="quotes-")
+    for rows in ([row(1, 0, 5.0), row(1, 0, 5.0), row(2, 0, -1.0)], [row(3, 1, 6.0)], [row(1, 9, 5.0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(feed, "quote_ticks"))
+        state = live.run_quote_stream(spark, feed, out)
+    r = state.first()
+    assert (r.prints, r.bad_prints, r["_last"].quote_id) == (3, 1, 3)
