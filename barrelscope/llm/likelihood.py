@@ -1,10 +1,15 @@
 """Document probabilities from a lattice of word pieces.
 
 A word's probability is the sum over all its segmentations into pieces of a given vocabulary,
-found by forward recursion in log space; a document's is the product over its words and its
-end. The vocabulary's own scores weigh the pieces at first; expected counts over the training
-words then adapt the weights once. Words of the training texts are one more edge of the
-lattice, from a word's start to its end, so that frequent words cost what they should.
+found by forward recursion in log space. The vocabulary's own scores weigh the pieces at
+first; expected counts over the training words, each distinct one once, then adapt the weights
+to the spelling of new words. Words of the training texts are one more edge of the lattice,
+from a word's start to its end, so that frequent words cost what they should.
+
+The commonest words have weights of their own in each kind of document, such as each language.
+A document's kind is never looked at when it is scored: its probability is the sum over all kinds.
+Its words are drawn from an urn: every word drawn goes back with one more like it, so words that
+recur in the document grow cheaper.
 
 Each distinct word is scored once. The commonest ones, a set number of them, are sent to all
 tasks; a document's other words meet their scores in a join.
@@ -15,7 +20,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -31,7 +38,14 @@ START = "▁"
 END = b"\n"
 HEAD_WORDS = 100_000
 PRIOR_COUNT = 1000.0
+# Words in the urn before the first one is drawn: the more, the less a document's own words count.
+URN = 3000.0
+# Kinds of documents with word weights of their own; documents of rarer kinds share one more.
+KINDS = 7
+# Weight of all documents' counts within those of one kind.
+SHARED = 0.02
 LOG10 = math.log(10)
+LOG10_URN = math.log10(URN)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -131,105 +145,160 @@ def _columns(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
 
 
-def word_counts(docs: DataFrame, training: Column) -> DataFrame:
-    """(word, count) of every distinct token of ``docs``; only rows where ``training`` holds add to the count."""
+def word_counts(docs: DataFrame, training: Column, kind: Column) -> DataFrame:
+    """(word, count, by_kind) of every distinct token of ``docs``; only rows where ``training`` holds add to the counts.
+
+    ``kind`` is a number from 0 to ``KINDS``, the place of its count in the array ``by_kind``.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2500):
-                part, seen = batch.slice(start, 2500), Counter()
-                for text, learn in zip(part.column(0), part.column(1)):
-                    own = tokens(text.as_py())
-                    seen.update(own if learn.as_py() else dict.fromkeys(own, 0))
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "count"])
+                seen = defaultdict(Counter)
+                for text, learn, of in zip(*(c.to_pylist() for c in batch.slice(start, 2500).columns)):
+                    own = tokens(text)
+                    seen[of].update(own if learn else dict.fromkeys(own, 0))
+                for of, found in seen.items():
+                    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64()),
+                                                      pa.array([of] * len(found), pa.int32())], ["word", "count", "kind"])
 
-    return docs.select("text", training).mapInArrow(scan, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    found = docs.select("text", training, kind).mapInArrow(scan, "word binary, count long, kind int")
+    each = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"k{k}") for k in range(KINDS + 1)]
+    return found.groupBy("word").agg(F.sum("count").alias("count"), *each).select("word", "count", F.array(*[f"k{k}" for k in range(KINDS + 1)]).alias("by_kind"))
 
 
 def _adapted(counts: DataFrame, model: bytes) -> Lattice:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, found = vocabulary_lattice(model), defaultdict(float)
         for batch in batches:
-            for word, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lattice.expected(word.decode("utf-8", "replace"), times, found)
+            for word in batch.column(0).to_pylist():
+                lattice.expected(word.decode("utf-8", "replace"), 1, found)
         yield _columns([(*k, v) for k, v in found.items()], later=pa.bool_(), piece=pa.string(), uses=pa.float64())
 
-    words = counts.where((F.col("count") > 0) & (F.col("word") != F.lit(END)))
+    words = counts.where((F.col("count") > 0) & (F.col("word") != F.lit(END))).select("word")
     uses = words.mapInArrow(scan, "later boolean, piece string, uses double").groupBy("later", "piece").agg(F.sum("uses").alias("uses"))
     found = {(r.later, r.piece): r.uses for r in uses.collect()}  # at most two rows per piece of the vocabulary
-    return vocabulary_lattice(model, found, words.agg(F.sum("count")).first()[0] or 0)
+    return vocabulary_lattice(model, found, words.count())
 
 
-def _word_scores(counts: DataFrame, lattice: Lattice, total: int, distinct: int, single: int, ends: int) -> DataFrame:
-    """(word, known, base, score) with log10 probabilities."""
-    words = total - ends
-    unseen = (single + 1) / (words + 1) if words else 1.0  # probability that a word is new, after Good and Turing
-    unseen = min(unseen, 0.5) if words else unseen
-    end = (ends + 1) / (total + 2)
+def _word_scores(counts: DataFrame, lattice: Lattice, total: int, distinct: int, words: int, unseen: float) -> DataFrame:
+    """(word, known, base, score) with log10 probabilities; ``score`` is that of the word among words, 0 for the end."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if word == END:
-                    score = math.log(end)
-                else:
+                score = 0.0
+                if word != END:
                     score = math.log(unseen) + lattice.log_probability(word.decode("utf-8", "replace"))
                     if count:
                         whole = math.log((1 - unseen) * count / words)
                         score = max(whole, score) + math.log1p(math.exp(-abs(whole - score)))
-                    score += math.log(1 - end)
                 rows.append((word, count > 0, math.log10((count + 1) / (total + distinct + 1)), score / LOG10))
             yield _columns(rows, word=pa.binary(), known=pa.bool_(), base=pa.float64(), score=pa.float64())
 
-    return counts.mapInArrow(scan, "word binary, known boolean, base double, score double")
+    return counts.select("word", "count").mapInArrow(scan, "word binary, known boolean, base double, score double")
+
+
+def again(score: float, times: int) -> float:
+    """Log10 of what a word of log10 probability ``score`` adds to the urn's odds by its draws after the first."""
+    own = URN * 10 ** score
+    return (math.lgamma(own + times) - math.lgamma(own + 1)) / LOG10
+
+
+def _again(score: Column, times: Column) -> Column:
+    """``again`` as an expression, for words that few documents have."""
+    more = F.aggregate(F.sequence(F.lit(1).cast("long"), times - 1), F.lit(0.0), lambda sum_, n: sum_ + F.log10(URN * F.pow(F.lit(10.0), score) + n))
+    return F.when(times > 1, more).otherwise(0.0)
 
 
-def document_scores(docs: DataFrame, training: Column, model: bytes) -> DataFrame:
+def _by_kind(scores: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
+    """Log10 probabilities of the commonest words in each kind of document.
+
+    ``scores`` are those in all documents, ``counts`` the words' counts by kind. All words together
+    keep the ``share`` of a text that they have; each kind deals it by its own counts.
+    """
+    total = counts.sum()
+    if not total:
+        return np.repeat(scores[:, None], counts.shape[1], axis=1)
+    overall = counts.sum(axis=1, keepdims=True) / total
+    own = np.where(counts.sum(axis=0), counts / np.maximum(counts.sum(axis=0), 1), overall)
+    spelled = np.maximum(10.0 ** scores[:, None] - share * overall, 1e-300)
+    return np.log10(share * ((1 - SHARED) * own + SHARED * overall) + spelled)
+
+
+def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str = "lang") -> DataFrame:
     """(doc_id, training, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
 
-    ``training`` marks the rows to learn from, ``model`` is a SentencePiece file. ``score`` is the
+    ``training`` marks the rows to learn from, ``model`` is a SentencePiece file, ``kind`` the column
+    with the documents' kinds, if ``docs`` has it; only learning uses it. ``score`` is the
     log10 probability of the text, ``base_score`` that of a plain word model with one added to
     each count. Null and empty texts consist of their end alone. Without training rows the
     vocabulary's own scores are all there is.
     """
     ship_library(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    counts = store(word_counts(docs, F.col("training")), "word-counts")
+    of = F.col(kind).cast("string") if kind in docs.columns else F.lit(None).cast("string")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"), of.alias("kind"))
+    kinds = [r.kind for r in docs.where("training and kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()]
+    number = reduce(lambda so_far, k: so_far.when(F.col("kind") == kinds[k], k + 1), range(1, len(kinds)), F.when(F.col("kind") == kinds[0], 1)).otherwise(0) if kinds else F.lit(0)
+    counts = store(word_counts(docs, F.col("training"), number.alias("kind")), "word-counts")
     count = F.col("count")
-    total, distinct, single, ends = (v or 0 for v in counts.agg(
-        F.sum("count"), F.count_if(count > 0), F.count_if(count == 1), F.sum(F.when(F.col("word") == F.lit(END), count))).first())
-    scores = _word_scores(counts, _adapted(counts, model), total, distinct, single, ends)
-    scores = store(scores, "word-scores")
-    common = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).select("word")
+    total, distinct, single = (v or 0 for v in counts.agg(F.sum("count"), F.count_if(count > 0), F.count_if(count == 1)).first())
+    texts = np.array((counts.where(F.col("word") == F.lit(END)).first() or {"by_kind": [0] * (KINDS + 1)})["by_kind"], float)
+    ends = int(texts.sum())
+    words = total - ends
+    unseen = min((single + 1) / (words + 1), 0.5) if words else 1.0  # probability that a word is new, after Good and Turing
+    scores = store(_word_scores(counts, _adapted(counts, model), total, distinct, words, unseen), "word-scores")
+    common = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).select("word", "by_kind")
     head = scores.join(common, "word").toArrow()  # HEAD_WORDS rows at most
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(head.column(0).to_pylist(), zip(*(head.column(i).to_pylist() for i in (1, 2, 3))))))
+    found = np.array(head["by_kind"].to_pylist(), float).reshape(-1, KINDS + 1)
+    table = docs.sparkSession.sparkContext.broadcast((
+        {word: i for i, word in enumerate(head["word"].to_pylist())}, head["known"].to_numpy().astype(np.int64), head["base"].to_numpy(),
+        _by_kind(head["score"].to_numpy(), found, (1 - unseen) * found.sum() / max(words, 1)),
+        np.log10((texts + 1 / (KINDS + 1)) / (ends + 1))))
+    end, end_base = (ends + 1) / (total + 2), math.log10((ends + 1) / (total + distinct + 1))
+
+    def of_length(n: int) -> float:
+        """What the number of words adds: that so many came before the end, and the size of the urn at each draw."""
+        urn = n * math.log(URN) - math.lgamma(URN + n) + math.lgamma(URN)
+        return (urn + n * math.log(1 - end) + math.log(end)) / LOG10
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, row = known.value.get, TaskContext.get().partitionId() << 36
+        places, known, bases, by_kind, shares = table.value
+        find, row = places.get, TaskContext.get().partitionId() << 36
         for batch in batches:
             for start in range(0, batch.num_rows, 2500):
                 rows = []
-                for doc_id, text, learn in zip(*(c.slice(start, 2500) for c in batch.columns)):
-                    own, n_known, base, score = tokens(text.as_py()), 0, 0.0, 0.0
+                for doc_id, text, learn in zip(*(c.slice(start, 2500).to_pylist() for c in batch.columns)):
+                    own = tokens(text)
                     row += 1
-                    for word, times in Counter(own).items():
-                        if found := find(word):
-                            n_known += times * found[0]
-                            base += times * found[1]
-                            score += times * found[2]
-                        else:
+                    at, drawn = [], []
+                    for word, times in Counter(own[:-1]).items():
+                        if (place := find(word)) is None:
                             rows.append((row, None, None, times, None, None, None, word))
-                    rows.append((row, doc_id.as_py(), learn.as_py(), len(own), n_known, base, score, None))
+                        else:
+                            at.append(place)
+                            drawn.append(times)
+                    times, at = np.array(drawn, np.int64), np.array(at, np.int64)
+                    each = by_kind[at]
+                    score = shares + each.sum(axis=0)
+                    for i in np.flatnonzero(times > 1):
+                        score += [again(s, drawn[i]) for s in each[i].tolist()]
+                    score -= (times - 1).sum() * LOG10_URN
+                    top = score.max()
+                    rows.append((row, doc_id, learn, len(own), int(times @ known[at]) + (ends > 0), float(times @ bases[at]) + end_base,
+                                 float(top + np.log10((10.0 ** (score - top)).sum())) + of_length(len(own) - 1), None))
                 yield _columns(rows, row=pa.int64(), doc_id=pa.int64(), training=pa.bool_(), times=pa.int64(), n_known=pa.int64(),
                                base=pa.float64(), score=pa.float64(), word=pa.binary())
 
-    parts = store(docs.mapInArrow(scan, "row long, doc_id long, training boolean, times long, n_known long, base double, score double, word binary"), "scores")
+    parts = store(docs.select("doc_id", "text", "training").mapInArrow(
+        scan, "row long, doc_id long, training boolean, times long, n_known long, base double, score double, word binary"), "scores")
     names = ["row", "doc_id", "training", "n_tokens", "n_known", "base", "score"]
+    times, score = F.col("times"), F.col("score")
     whole = parts.where("word is null").withColumnRenamed("times", "n_tokens").select(*names)
     rest = parts.where("word is not null").select("row", "times", "word").join(scores, "word").select(
-        "row", F.lit(None).cast("long"), F.lit(None).cast("boolean"), F.lit(0).cast("long"), F.col("times") * F.col("known").cast("long"),
-        F.col("times") * F.col("base"), F.col("times") * F.col("score"))
+        "row", F.lit(None).cast("long"), F.lit(None).cast("boolean"), F.lit(0).cast("long"), times * F.col("known").cast("long"),
+        times * F.col("base"), score + _again(score, times) - (times - 1) * LOG10_URN)
     return whole.union(rest).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("training").alias("training"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row")

@@ -67,3 +67,25 @@ def test_held_out_words_beat_random_letters(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.score for r in document_scores(df, (F.col("doc_id") < 1000) & (F.col("doc_id") % 3 != 0), model()).collect()}
     assert all(got[d] > got[1000 + d] for d in range(0, 300, 3))
+
+
+def test_kinds_and_recurring_words_beat_plain_counts_on_held_out_texts(spark):
+    rnd = random.Random(10)
+    kinds = {k: [f"{k}{a}{b}" for a in "aeiou" for b in "lmnrst"] for k in ("ba", "ko", "zu")}
+    rows = [(d, " ".join(rnd.choices(kinds[k], k=40)), k) for d in range(150) for k in [rnd.choice(list(kinds))]]
+    df = spark.createDataFrame([*rows, (200, None, None), (201, "", "ba")], "doc_id long, text string, lang string")
+    learn = F.col("doc_id") % 3 != 0
+    got = {r.doc_id: r for r in document_scores(df, learn, model()).collect()}
+    held_out = [got[d] for d in range(0, 150, 3)]
+    assert all(r.score > r.base_score + 10 for r in held_out)
+    # The kind of a document is not looked at when it is scored.
+    hidden = df.withColumn("lang", F.when(learn, F.col("lang")))
+    again = {r.doc_id: r.score for r in document_scores(hidden, learn, model()).collect()}
+    assert all(math.isclose(again[d], got[d].score, rel_tol=1e-9) for d in got)
+    assert got[200].score == got[201].score
+
+
+def test_draws_from_the_urn():
+    own = likelihood.URN * 10 ** -2.0
+    assert math.isclose(likelihood.again(-2.0, 4), sum(math.log10(own + j) for j in (1, 2, 3)), rel_tol=1e-9)
+    assert likelihood.again(-400.0, 1) == 0
