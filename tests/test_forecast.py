@@ -85,3 +85,25 @@ def test_boosted_trees_planted_feature():
     assert p.min() >= y[:500].min() - 1e-12 and p.max() <= y[:500].max() + 1e-12
     imp = m.importances()
     assert imp.argmax() == 4 and abs(imp.sum() - 1) < 1e-12
+
+
+def test_metrics_of_known_errors(spark):
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(i)
+    rows = [("S", "arima", day(i), a, p) for i, (a, p) in enumerate([(10.0, 11.0), (12.0, 12.0), (11.0, 13.0), (20.0, None)])]
+    rows += [("S", "boosted", day(i), a, p) for i, (a, p) in enumerate([(0.01, 0.02), (-0.01, 0.01)])]
+    tests = spark.createDataFrame(rows, "symbol string, model string, date date, actual double, predicted double")
+    bars = spark.createDataFrame([("S", day(i), 1000.0 if i < 10 else 200.0) for i in range(30)], "symbol string, date date, close double")
+    got = {r.model: tuple(r)[2:] for r in fc.forecast_metrics(tests, bars).collect()}
+    assert got == {"arima": (1.0, 9.39, 50.0, None), "boosted": (0.02, 150.0, 50.0, 3.0)}
+
+
+def test_path_and_summary(spark):
+    friday = dt.date(2024, 1, 5)
+    bars = spark.createDataFrame([("S", friday, 100.0), ("T", friday, 10.0)], "symbol string, date date, close double")
+    expected = spark.createDataFrame([("S", 0.5), ("S", 0.3)], "symbol string, predicted double")
+    path = fc.return_path(expected, bars)
+    assert [(r.step, r.date.day, r.price) for r in path.orderBy("step").collect()] == [(1, 8, 100.4), (2, 9, 100.8), (3, 10, 101.2), (4, 11, 101.6), (5, 12, 102.0)]
+    got = {r.symbol: r for r in fc.forecast_summary(path, bars).collect()}
+    assert (got["S"].end_price, got["S"].change_pct, got["S"].direction) == (102.0, 2.0, "UP")
+    assert got["S"].path == [100.0, 100.4, 100.8, 101.2, 101.6, 102.0]
+    assert (got["T"].change_pct, got["T"].direction, got["T"].path) == (0.0, "UNKNOWN", [])
