@@ -1,9 +1,10 @@
-"""Repeated passages, found by hashing the sentences of each line.
+"""Repeated passages, found by hashing the clauses of each line.
 
-A pasted passage seldom fills whole lines, so lines are cut into sentences. Their normalised
-digests are grouped over all documents, and every occurrence but the earliest one, by doc_id
-and then by place, counts as repeated. Neighbouring repeated sentences form spans; those of
-enough words are removed, and shorter ones stay, as short sentences recur by chance.
+A pasted passage seldom fills whole lines, so lines are cut into clauses at their punctuation.
+The clauses' normalised digests are grouped over all documents, and every occurrence but the
+earliest one, by doc_id and then by place, counts as repeated. Neighbouring repeated clauses
+form spans; those of enough words are removed, and shorter ones stay, as short clauses recur
+by chance.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from barrelscope.llm.tables import doc_key, store
 from barrelscope.session import ship_library
 
-ENDS = re.compile(r"[.!?]+(?=\s)|\n")
+ENDS = re.compile(r"[.!?,;:]+(?=\s)|\n")
 SPANS = "array<struct<start:int,end:int,words:int>>"
 
 
-def sentences(text: str | None) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each sentence, in characters; blanks and case don't change a digest."""
+def clauses(text: str | None) -> Iterator[tuple[int, int, int, int]]:
+    """(start, end, words, digest) of each clause, in characters; blanks and case don't change a digest."""
     text, start = text or "", 0
     for end in [*(m.end() for m in ENDS.finditer(text)), len(text)]:
         if words := text[start:end].lower().split():
@@ -36,7 +37,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, types = ["_id", "_text", "place", "start", "end", "words", "digest"], [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.int64()]
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
-            rows = [(i, t, n, *s) for i, t, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)) for n, s in enumerate(sentences(text))]
+            rows = [(i, t, n, *s) for i, t, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)) for n, s in enumerate(clauses(text))]
             columns = zip(*rows) if rows else [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -50,13 +51,13 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     text are one document.
     """
     ship_library(docs.sparkSession)
-    units = store(docs.select(*doc_key(), "text").mapInArrow(_units, "_id long, _text long, place int, start int, end int, words int, digest long"), "sentences")
+    units = store(docs.select(*doc_key(), "text").mapInArrow(_units, "_id long, _text long, place int, start int, end int, words int, digest long"), "clauses")
     at = F.struct("_id", "_text", "place")
     # Stored, so that the join below reads plain rows on both sides and Spark can split a digest that most documents share.
-    firsts = store(units.groupBy("digest", "words").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("digest", "words", "first"), "sentences")
+    firsts = store(units.groupBy("digest", "words").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("digest", "words", "first"), "clauses")
     later = units.join(firsts, ["digest", "words"]).where(at != F.col("first"))
     found = later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("place", "start", "end", "words"))).alias("units"))
-    # Neighbours are merged: a sentence right after the last span's place extends it.
+    # Neighbours are merged: a clause right after the last span's place extends it.
     state = "array<struct<place:int,start:int,end:int,words:int>>"
     merged = F.expr(f"""aggregate(units, cast(array() as {state}), (spans, u) ->
         if(size(spans) > 0 and element_at(spans, -1).place + 1 = u.place,
