@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +49,23 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path) if not partition_by \
         else df.sparkSession.read.format(fmt).load(path).select(*df.columns)
+
+
+def _versions(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers of the versions in or under whose folders ``pattern`` finds something."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [int(str(f.getPath()).rsplit("version-", 1)[1].split("/")[0]) for f in found]
+
+
+def merge_stored(store: str, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``incoming`` into the table kept at ``store`` and return the stored result.
+
+    Every run writes a whole new version beside the older ones, so readers of those and a run
+    that fails halfway do no harm: only versions written to their end are ever merged into.
+    """
+    spark, base = incoming.sparkSession, f"{store.rstrip('/')}/version-"
+    whole = _versions(spark, base + "*/_SUCCESS")
+    stored = spark.read.parquet(f"{base}{max(whole):06d}") if whole else None
+    number = max(_versions(spark, base + "*"), default=0) + 1
+    return write_and_reload(merge(stored, incoming), f"{base}{number:06d}")

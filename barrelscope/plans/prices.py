@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelscope.functions.storage import run_dir, write_and_reload
+from barrelscope.functions.storage import merge_stored, run_dir, write_and_reload
 from barrelscope.operators import features as feat
 from barrelscope.operators import profile
 from barrelscope.sources import bars as barsrc
@@ -24,17 +24,17 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return barsrc.clean_bars(resolved_bars(spark, root))
 
 
-def ingest_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve delivered bars and upsert them into the stored bar table.
+def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Resolve delivered bars and upsert them into the bar table kept at ``store``.
 
-    Unknown tickers are counted into a side table next to the bar table.
+    Without ``store`` the table starts anew in a folder of this run. Unknown tickers are counted
+    into a side table of the run.
     """
     instruments = read_table(spark, root, "instruments")
     raw = read_table(spark, root, "price_bars")
     out = run_dir(spark, "bars")
     write_and_reload(barsrc.unknown_ticker_rows(raw, instruments), out + "/unknown_tickers")
-    merged = barsrc.upsert_bars(None, barsrc.resolve_bars(raw, instruments))
-    return write_and_reload(merged, out + "/bars")
+    return merge_stored(store or out + "/bars", barsrc.resolve_bars(raw, instruments), barsrc.upsert_bars)
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,34 @@ def test_kmeans_ignores_row_order(spark):
                                    *[(F.xxhash64("id", F.lit(c)) % 1000 / 1000.0).alias(c) for c in KMEANS_INPUTS])
     pick = lambda df: sorted((r.date, r.regime) for r in kmeans_regimes(df).collect())
     assert pick(days.coalesce(1)) == pick(days.orderBy(F.xxhash64("date")).coalesce(1))
+
+
+def _tables(folder, **tables):
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_bars_merge_into_the_kept_table(spark, tmp_path):
+    from barrelscope.plans.prices import ingest_price_bars
+    names = spark.createDataFrame([("S", "S=F")], "symbol string, ticker string")
+    deliver = lambda folder, rows: _tables(tmp_path / folder, instruments=names, price_bars=spark.createDataFrame(
+        [("S=F", dt.date(2026, 1, d), c, c, c, c, 1.0, dt.datetime(2026, 2, load)) for d, c, load in rows],
+        "ticker string, date date, open double, high double, low double, close double, volume double, loaded_at timestamp"))
+    first, second = deliver("first", [(1, 10.0, 1), (2, 11.0, 5)]), deliver("second", [(1, 10.5, 2), (2, 99.0, 2), (3, 12.0, 2)])
+    store = str(tmp_path / "bars")
+    read = lambda df: sorted((r.date.day, r.close) for r in df.collect())
+    assert read(ingest_price_bars(spark, first, store)) == [(1, 10.0), (2, 11.0)]
+    for _ in range(2):  # a delivery loaded again changes nothing
+        assert read(ingest_price_bars(spark, second, store)) == [(1, 10.5), (2, 11.0), (3, 12.0)]
+    assert read(ingest_price_bars(spark, second)) == [(1, 10.5), (2, 99.0), (3, 12.0)]
+
+
+def test_unfinished_versions_are_passed_over(spark, tmp_path):
+    from barrelscope.functions.storage import merge_stored
+    add = lambda stored, new: new if stored is None else stored.union(new)
+    store = str(tmp_path / "table")
+    merge_stored(store, spark.range(3), add)
+    (tmp_path / "table" / "version-000002").mkdir()  # as a run leaves it that was stopped
+    assert merge_stored(store, spark.range(2), add).count() == 5
+    assert merge_stored(store, spark.range(1), add).count() == 6
