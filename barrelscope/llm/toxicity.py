@@ -21,15 +21,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelscope.llm.tables import store
 from barrelscope.session import ship_library
 
 CODE_BYTES = 12
 WINDOW_WORDS = 16
 LEVEL = 3
-# A word must be in this share of a class's documents to enter a dictionary.
+# Words in this share of a class's documents enter both dictionaries, unless they are words of toxic text.
 WORD_SHARE = 0.03
-# Times more common in toxic than in ordinary documents: a word of toxic text only.
+# Words of toxic text are so many times more common in toxic than in ordinary documents, and in at
+# least 3 toxic ones; chance alone would deal their documents like that with less than this probability.
 TOXIC_RATIO = 4.5
+CHANCE = 1e-4
+FOLDS = 3
 # Gains are counted in steps of about one word, up to this many.
 LEVELS = 12
 # A-Z become a-z; ASCII signs and digits separate words.
@@ -84,8 +88,15 @@ def _labelled(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFr
 
 
 def _fold() -> Column:
-    """0 for the third of the labelled documents that calibrate, else 1 or 2."""
-    return F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(3))
+    """0, 1 or 2 for each labelled document; dictionaries without a fold's documents calibrate on them."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(FOLDS)).cast("int")
+
+
+def _by_chance(toxic: Column, ordinary: Column, share: float) -> Column:
+    """Hoeffding's bound on the probability that of a word's documents so many or more are toxic, if a ``share`` of all are."""
+    found = toxic + ordinary
+    part = lambda n, of: F.when(n > 0, n * F.log(n / found / of)).otherwise(0.0)
+    return F.when(toxic > share * found, F.exp(-part(toxic, share) - part(ordinary, 1 - share))).otherwise(1.0)
 
 
 def learn(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5000) -> Model:
@@ -95,45 +106,62 @@ def learn(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5000) -> Mod
     none, every text gets the share of toxic labels as its score (0 without labels).
     """
     ship_library(docs.sparkSession)
-    rows = _labelled(docs, labels, rows_per_class)
+    rows = _labelled(docs, labels, rows_per_class).select("text", F.col("toxic").cast("int").alias("toxic"), _fold().alias("fold"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.update((w, toxic) for w in {*(text or "").encode().translate(WORDS).split(), b""})
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in seen], pa.binary()), pa.array([t for _, t in seen], pa.int32()),
-                                              pa.array(list(seen.values()), pa.int64())], ["word", "toxic", "docs"])
-
-    words = rows.where(_fold() > 0).select("text", F.col("toxic").cast("int")).mapInArrow(count_words, "word binary, toxic int, docs long")
-    counts = words.groupBy("word").agg(*(F.sum(F.when(F.col("toxic") == c, F.col("docs")).otherwise(0)).alias(n) for c, n in enumerate(("ordinary", "toxic"))))
+            for text, *group in zip(*(c.to_pylist() for c in batch.columns)):
+                seen.update((w, *group) for w in {*(text or "").encode().translate(WORDS).split(), b""})
+            columns = zip(*((*k, n) for k, n in seen.items())) if seen else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int32(), pa.int32(), pa.int64()))],
+                                             ["word", "toxic", "fold", "docs"])
+
+    words = rows.mapInArrow(count_words, "word binary, toxic int, fold int, docs long")
+    number = lambda c, fold: F.sum(F.when((F.col("toxic") == c) & (F.col("fold") != fold), F.col("docs")).otherwise(0))
+    # Counts without each fold, and last those of all documents.
+    counts = store(words.groupBy("word").agg(*(F.array(*(number(c, k) for k in range(FOLDS + 1))).alias(n) for c, n in enumerate(("ordinary", "toxic")))), "toxic-words")
     total = counts.where(F.length("word") == 0).first()
-    n_ordinary, n_toxic = (total.ordinary, total.toxic) if total else (0, 0)
-    # A document has few words, so few can be in a set share of the documents: what comes back is bounded.
-    common = counts.where(F.length("word") > 0).where(
-        (F.col("ordinary") >= max(3, WORD_SHARE * n_ordinary)) | (F.col("toxic") >= max(3, WORD_SHARE * n_toxic))).orderBy("word").collect()
-    shared, toxic = [], []
-    for r in common:
-        ratio = (r.toxic + 0.5) / (n_toxic + 1) / ((r.ordinary + 0.5) / (n_ordinary + 1))
-        (toxic if ratio > TOXIC_RATIO else shared).append(xxhash.xxh3_128_digest(bytes(r.word))[:CODE_BYTES])
+    if not total or not total.ordinary[-1] or not total.toxic[-1]:
+        return Model(b"", b"", (float(bool(total and total.toxic[-1])),) * (LEVELS + 1))
+    uses = [_use(F.col("toxic")[k], F.col("ordinary")[k], total.toxic[k], total.ordinary[k]) for k in range(FOLDS + 1)]
+    # Every use takes several of the labelled documents, whose number is bounded, so what comes back is too.
+    found = counts.where(F.length("word") > 0).select("word", F.array(*uses).alias("uses")).where(F.exists("uses", lambda u: u > 0)).orderBy("word").collect()
+    *without, whole = [_dictionaries([(bytes(r.word), r.uses[k]) for r in found]) for k in range(FOLDS + 1)]
+    if whole[0] == whole[1]:
+        return Model(b"", b"", (total.toxic[-1] / (total.toxic[-1] + total.ordinary[-1]),) * (LEVELS + 1))
+    return Model(*whole, _calibrate(rows, without))
+
+
+def _use(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
+    """2 for a word of toxic text, 1 for another common one, else 0, from the documents of each class that hold it."""
+    ratio = (toxic + 0.5) / (n_toxic + 1) / ((ordinary + 0.5) / (n_ordinary + 1))
+    telling = (toxic >= 3) & (ratio > TOXIC_RATIO) & (_by_chance(toxic, ordinary, n_toxic / max(1, n_toxic + n_ordinary)) < CHANCE)
+    common = (ordinary >= max(3, WORD_SHARE * n_ordinary)) | (toxic >= max(3, WORD_SHARE * n_toxic))
+    return F.when(telling, 2).when(common, 1).otherwise(0)
+
+
+def _dictionaries(uses: list[tuple[bytes, int]]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary from words and their ``_use``."""
+    shared, toxic = ([xxhash.xxh3_128_digest(w)[:CODE_BYTES] for w, u in uses if u == use] for use in (1, 2))
     # Codes of no word fill the ordinary dictionary up to the same length.
     filler = [xxhash.xxh3_128_digest(b" %d" % i)[:CODE_BYTES] for i in range(len(toxic))]
-    ordinary, toxic = b"".join(shared + filler), b"".join(shared + toxic)
-    if not shared or ordinary == toxic or not n_ordinary or not n_toxic:
-        return Model(b"", b"", (n_toxic / max(1, n_toxic + n_ordinary),) * (LEVELS + 1))
-    return Model(ordinary, toxic, _calibrate(rows.where(_fold() == 0), ordinary, toxic))
+    return b"".join(shared + filler), b"".join(shared + toxic)
 
 
-def _calibrate(rows: DataFrame, ordinary: bytes, toxic: bytes) -> tuple[float, ...]:
-    """The share of toxic documents at each step of gain, made to rise with it."""
+def _calibrate(rows: DataFrame, without: list[tuple[bytes, bytes]]) -> tuple[float, ...]:
+    """The share of toxic documents at each step of gain, made to rise with it.
+
+    ``without`` has the dictionaries learned without each fold of ``rows``.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gain = gain_meter(ordinary, toxic)
+        gains = [gain_meter(*pair) for pair in without]
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([gain(t) for t in batch.column(0).to_pylist()], pa.int32()), batch.column(1)], ["gain", "toxic"])
+            text, toxic, fold = batch.columns
+            yield pa.RecordBatch.from_arrays([pa.array([gains[k](t) for t, k in zip(text.to_pylist(), fold.to_pylist())], pa.int32()), toxic], ["gain", "toxic"])
 
-    found = rows.select("text", F.col("toxic").cast("int")).mapInArrow(measure, "gain int, toxic int") \
-        .groupBy("gain").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs")).collect()
+    found = rows.mapInArrow(measure, "gain int, toxic int").groupBy("gain").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs")).collect()
     by = {r.gain: (r.toxic, r.docs) for r in found}
     pools: list[list[float]] = []  # adjacent steps whose shares fall are pooled
     for step in range(LEVELS + 1):

@@ -42,3 +42,18 @@ def test_odd_rows_and_missing_labels(spark):
         model = toxicity.learn(docs, marks)
         assert len([r for r in toxicity.score(docs, model).collect() if 0 <= r.score <= 1]) == 5
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_insults_of_a_rare_language_count(spark):
+    rare, insults = [a + b for a in ("xi", "ye", "zo") for b in ("fen", "gam", "hup", "wes")], "flumo drask pindo"  # invented words
+    rnd = random.Random(2)
+    rows = corpus(2500, 3)
+    rows += [(7000 + d, " ".join(rnd.choices(rare, k=30)) + (f" {insults} " if d < 14 else " ") + rnd.choice(rare), int(d < 14), "x") for d in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
+    held_out = df.where("doc_id >= 7000 and doc_id % 7 = 0")
+    labels = df.join(held_out, "doc_id", "left_anti").select("doc_id", "toxic")
+    got = {r.doc_id: r.score for r in toxicity.score(held_out, toxicity.learn(df, labels)).collect()}
+    assert {d for d, s in got.items() if s >= 0.5} == {r.doc_id for r in held_out.where("toxic = 1").collect()} != set()
+    assert labels.where("doc_id >= 7000 and toxic = 1").count() < 0.02 * labels.where("toxic = 1").count()
+    few = df.where("doc_id < 4")  # folds without any word in a dictionary
+    assert toxicity.score(few, toxicity.learn(few, df.select("doc_id", "toxic"))).count() == 4
