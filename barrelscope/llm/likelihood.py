@@ -6,13 +6,13 @@ first; expected counts over the training words, each distinct one once, then ada
 to the spelling of new words. Words of the training texts are one more edge of the lattice,
 from a word's start to its end, so that frequent words cost what they should.
 
-The commonest words have weights of their own in each kind of document, such as each language.
+Words have weights of their own in each kind of document, such as each language.
 A document's kind is never looked at when it is scored: its probability is the sum over all kinds.
 Its words are drawn from an urn: every word drawn goes back with one more like it, so words that
 recur in the document grow cheaper.
 
 Each distinct word is scored once. The commonest ones, a set number of them, are sent to all
-tasks; a document's other words meet their scores in a join.
+tasks; a document's other words meet theirs in a join. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ PRIOR_COUNT = 1000.0
 # Words in the urn before the first one is drawn: the more, the less a document's own words count.
 URN = 3000.0
 # Kinds of documents with word weights of their own; documents of rarer kinds share one more.
-KINDS = 7
+KINDS = 63
 # Weight of all documents' counts within those of one kind.
 SHARED = 0.02
 LOG10 = math.log(10)
@@ -145,10 +145,10 @@ def _columns(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
 
 
-def word_counts(docs: DataFrame, training: Column, kind: Column) -> DataFrame:
+def word_counts(docs: DataFrame, training: Column, kind: Column, kinds: int) -> DataFrame:
     """(word, count, by_kind) of every distinct token of ``docs``; only rows where ``training`` holds add to the counts.
 
-    ``kind`` is a number from 0 to ``KINDS``, the place of its count in the array ``by_kind``.
+    ``kind`` is a number below ``kinds``, the place of its count in the array ``by_kind``.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +163,8 @@ def word_counts(docs: DataFrame, training: Column, kind: Column) -> DataFrame:
                                                       pa.array([of] * len(found), pa.int32())], ["word", "count", "kind"])
 
     found = docs.select("text", training, kind).mapInArrow(scan, "word binary, count long, kind int")
-    each = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"k{k}") for k in range(KINDS + 1)]
-    return found.groupBy("word").agg(F.sum("count").alias("count"), *each).select("word", "count", F.array(*[f"k{k}" for k in range(KINDS + 1)]).alias("by_kind"))
+    each = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)) for k in range(kinds)]
+    return found.groupBy("word").agg(F.sum("count").alias("count"), F.array(*each).alias("by_kind"))
 
 
 def _adapted(counts: DataFrame, model: bytes) -> Lattice:
@@ -181,23 +181,27 @@ def _adapted(counts: DataFrame, model: bytes) -> Lattice:
     return vocabulary_lattice(model, found, words.count())
 
 
-def _word_scores(counts: DataFrame, lattice: Lattice, total: int, distinct: int, words: int, unseen: float) -> DataFrame:
-    """(word, known, base, score) with log10 probabilities; ``score`` is that of the word among words, 0 for the end."""
+def _word_scores(counts: DataFrame, lattice: Lattice, total: int, distinct: int, words: np.ndarray, unseen: float) -> DataFrame:
+    """(word, count, base, scores) with log10 probabilities; ``scores`` are those of the word among words in each kind of document.
+
+    ``words`` has the number of training words of each kind. Known words together have the same
+    share of a text in all kinds; each kind deals it by its own counts.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for word, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                score = 0.0
-                if word != END:
-                    score = math.log(unseen) + lattice.log_probability(word.decode("utf-8", "replace"))
-                    if count:
-                        whole = math.log((1 - unseen) * count / words)
-                        score = max(whole, score) + math.log1p(math.exp(-abs(whole - score)))
-                rows.append((word, count > 0, math.log10((count + 1) / (total + distinct + 1)), score / LOG10))
-            yield _columns(rows, word=pa.binary(), known=pa.bool_(), base=pa.float64(), score=pa.float64())
+            word, count, by_kind = batch.columns
+            spelled = np.array([0.0 if w == END else lattice.log_probability(w.decode("utf-8", "replace")) for w in word.to_pylist()]) + math.log(unseen)
+            found = count.to_numpy().astype(float)
+            overall = (found / max(words.sum(), 1))[:, None]
+            own = np.where(words, by_kind.flatten().to_numpy().reshape(-1, len(words)) / np.maximum(words, 1), overall)
+            with np.errstate(divide="ignore"):
+                scores = np.logaddexp(np.log((1 - unseen) * ((1 - SHARED) * own + SHARED * overall)), spelled[:, None]) / LOG10
+            ends = pa.array(np.arange(len(scores) + 1, dtype=np.int32) * len(words))
+            yield pa.RecordBatch.from_arrays([word, count, pa.array(np.log10((found + 1) / (total + distinct + 1))),
+                                              pa.ListArray.from_arrays(ends, pa.array(scores.ravel()))], ["word", "count", "base", "scores"])
 
-    return counts.select("word", "count").mapInArrow(scan, "word binary, known boolean, base double, score double")
+    return counts.select("word", "count", "by_kind").mapInArrow(scan, "word binary, count long, base double, scores array<double>")
 
 
 def again(score: float, times: int) -> float:
@@ -212,21 +216,6 @@ def _again(score: Column, times: Column) -> Column:
     return F.when(times > 1, more).otherwise(0.0)
 
 
-def _by_kind(scores: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
-    """Log10 probabilities of the commonest words in each kind of document.
-
-    ``scores`` are those in all documents, ``counts`` the words' counts by kind. All words together
-    keep the ``share`` of a text that they have; each kind deals it by its own counts.
-    """
-    total = counts.sum()
-    if not total:
-        return np.repeat(scores[:, None], counts.shape[1], axis=1)
-    overall = counts.sum(axis=1, keepdims=True) / total
-    own = np.where(counts.sum(axis=0), counts / np.maximum(counts.sum(axis=0), 1), overall)
-    spelled = np.maximum(10.0 ** scores[:, None] - share * overall, 1e-300)
-    return np.log10(share * ((1 - SHARED) * own + SHARED * overall) + spelled)
-
-
 def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str = "lang") -> DataFrame:
     """(doc_id, training, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
 
@@ -241,21 +230,19 @@ def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str =
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"), of.alias("kind"))
     kinds = [r.kind for r in docs.where("training and kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()]
     number = reduce(lambda so_far, k: so_far.when(F.col("kind") == kinds[k], k + 1), range(1, len(kinds)), F.when(F.col("kind") == kinds[0], 1)).otherwise(0) if kinds else F.lit(0)
-    counts = store(word_counts(docs, F.col("training"), number.alias("kind")), "word-counts")
+    counts = store(word_counts(docs, F.col("training"), number.alias("kind"), len(kinds) + 1), "word-counts")
     count = F.col("count")
-    total, distinct, single = (v or 0 for v in counts.agg(F.sum("count"), F.count_if(count > 0), F.count_if(count == 1)).first())
-    texts = np.array((counts.where(F.col("word") == F.lit(END)).first() or {"by_kind": [0] * (KINDS + 1)})["by_kind"], float)
+    total, distinct, single, *by_kind = (v or 0 for v in counts.agg(
+        F.sum("count"), F.count_if(count > 0), F.count_if(count == 1), *[F.sum(F.col("by_kind")[k]) for k in range(len(kinds) + 1)]).first())
+    texts = np.array((counts.where(F.col("word") == F.lit(END)).first() or {"by_kind": [0] * len(by_kind)})["by_kind"], float)
     ends = int(texts.sum())
     words = total - ends
     unseen = min((single + 1) / (words + 1), 0.5) if words else 1.0  # probability that a word is new, after Good and Turing
-    scores = store(_word_scores(counts, _adapted(counts, model), total, distinct, words, unseen), "word-scores")
-    common = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).select("word", "by_kind")
-    head = scores.join(common, "word").toArrow()  # HEAD_WORDS rows at most
-    found = np.array(head["by_kind"].to_pylist(), float).reshape(-1, KINDS + 1)
+    scores = store(_word_scores(counts, _adapted(counts, model), total, distinct, np.array(by_kind, float) - texts, unseen), "word-scores")
+    head = scores.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()  # HEAD_WORDS rows at most
     table = docs.sparkSession.sparkContext.broadcast((
-        {word: i for i, word in enumerate(head["word"].to_pylist())}, head["known"].to_numpy().astype(np.int64), head["base"].to_numpy(),
-        _by_kind(head["score"].to_numpy(), found, (1 - unseen) * found.sum() / max(words, 1)),
-        np.log10((texts + 1 / (KINDS + 1)) / (ends + 1))))
+        {word: i for i, word in enumerate(head["word"].to_pylist())}, (head["count"].to_numpy() > 0).astype(np.int64), head["base"].to_numpy(),
+        np.array(head["scores"].to_pylist(), float).reshape(-1, len(by_kind)), np.log10((texts + 1 / len(texts)) / (ends + 1))))
     end, end_base = (ends + 1) / (total + 2), math.log10((ends + 1) / (total + distinct + 1))
 
     def of_length(n: int) -> float:
@@ -264,7 +251,7 @@ def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str =
         return (urn + n * math.log(1 - end) + math.log(end)) / LOG10
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, known, bases, by_kind, shares = table.value
+        places, known, bases, by_kind, shares = table.value  # by_kind: a row of scores for each word
         find, row = places.get, TaskContext.get().partitionId() << 36
         for batch in batches:
             for start in range(0, batch.num_rows, 2500):
@@ -285,20 +272,22 @@ def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str =
                     for i in np.flatnonzero(times > 1):
                         score += [again(s, drawn[i]) for s in each[i].tolist()]
                     score -= (times - 1).sum() * LOG10_URN
-                    top = score.max()
                     rows.append((row, doc_id, learn, len(own), int(times @ known[at]) + (ends > 0), float(times @ bases[at]) + end_base,
-                                 float(top + np.log10((10.0 ** (score - top)).sum())) + of_length(len(own) - 1), None))
+                                 (score + of_length(len(own) - 1)).tolist(), None))
                 yield _columns(rows, row=pa.int64(), doc_id=pa.int64(), training=pa.bool_(), times=pa.int64(), n_known=pa.int64(),
-                               base=pa.float64(), score=pa.float64(), word=pa.binary())
+                               base=pa.float64(), scores=pa.list_(pa.float64()), word=pa.binary())
 
     parts = store(docs.select("doc_id", "text", "training").mapInArrow(
-        scan, "row long, doc_id long, training boolean, times long, n_known long, base double, score double, word binary"), "scores")
-    names = ["row", "doc_id", "training", "n_tokens", "n_known", "base", "score"]
-    times, score = F.col("times"), F.col("score")
-    whole = parts.where("word is null").withColumnRenamed("times", "n_tokens").select(*names)
+        scan, "row long, doc_id long, training boolean, times long, n_known long, base double, scores array<double>, word binary"), "scores")
+    # One sum for each kind: only whole documents can be summed over kinds.
+    names = [f"k{k}" for k in range(len(by_kind))]
+    times, score = F.col("times"), [F.col("scores")[k] for k in range(len(by_kind))]
+    whole = parts.where("word is null").select("row", "doc_id", "training", times.alias("n_tokens"), "n_known", "base", *[s.alias(n) for s, n in zip(score, names)])
     rest = parts.where("word is not null").select("row", "times", "word").join(scores, "word").select(
-        "row", F.lit(None).cast("long"), F.lit(None).cast("boolean"), F.lit(0).cast("long"), times * F.col("known").cast("long"),
-        times * F.col("base"), score + _again(score, times) - (times - 1) * LOG10_URN)
-    return whole.union(rest).groupBy("row").agg(
+        "row", F.lit(None).cast("long"), F.lit(None).cast("boolean"), F.lit(0).cast("long"), times * (F.col("count") > 0).cast("long"),
+        times * F.col("base"), *[s + _again(s, times) - (times - 1) * LOG10_URN for s in score])
+    sums = whole.union(rest).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("training").alias("training"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row")
+        F.sum("base").alias("base_score"), *[F.sum(n).alias(n) for n in names]).withColumn("top", F.array_max(F.array(*names)))
+    return sums.select("doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
+                       (F.col("top") + F.log10(reduce(Column.__add__, [F.pow(F.lit(10.0), F.col(n) - F.col("top")) for n in names]))).alias("score"))

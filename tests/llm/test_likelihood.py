@@ -85,6 +85,17 @@ def test_kinds_and_recurring_words_beat_plain_counts_on_held_out_texts(spark):
     assert got[200].score == got[201].score
 
 
+def test_rare_words_are_weighed_by_kind_like_common_ones(spark, monkeypatch):
+    rnd = random.Random(13)
+    rows = [(d, " ".join(rnd.choices([f"{k}{a}{b}" for a in "aeiou" for b in "lmn"], k=30)), k) for d in range(90) for k in [f"q{d % 9}"]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scores = []
+    for head in (100_000, 4):
+        monkeypatch.setattr(likelihood, "HEAD_WORDS", head)
+        scores.append({r.doc_id: r.score for r in document_scores(df, F.col("doc_id") % 4 != 0, model()).collect()})
+    assert len(scores[0]) == 90 and all(math.isclose(s, scores[1][d], rel_tol=1e-9) for d, s in scores[0].items())
+
+
 def test_draws_from_the_urn():
     own = likelihood.URN * 10 ** -2.0
     assert math.isclose(likelihood.again(-2.0, 4), sum(math.log10(own + j) for j in (1, 2, 3)), rel_tol=1e-9)
