@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelscope.llm import leaks, likelihood, lines, passages, pieces, secrets, shards, simhash, toxicity, weighted
+from barrelscope.llm import leaks, likelihood, lines, passages, pieces, secrets, shards, simhash, toxicity, urls, weighted
 from barrelscope.llm.tables import NO_ID, read, store
 
+# Host, path and verdict of the rules for web pages.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def _fold(folds: int) -> Column:
     """The fold of a document: CRC-32 of its id's digits, modulo ``folds``."""
@@ -85,3 +89,9 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     found = store(secrets.candidates(docs, secrets.dictionary(docs)), "secrets")
     return secrets.findings(found, secrets.train(secrets.weak_labels(found)))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The rule that decides on each page's URL, and whether it is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(read(spark, root, "pages"), rules).select(F.col("row.page_id").alias("page_id"), "host", "path", "rule", "verdict")
