@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -69,3 +70,29 @@ def merge_stored(store: str, incoming: DataFrame, merge: Callable[[DataFrame | N
     stored = spark.read.parquet(f"{base}{max(whole):06d}") if whole else None
     number = max(_versions(spark, base + "*"), default=0) + 1
     return write_and_reload(merge(stored, incoming), f"{base}{number:06d}")
+
+
+def part_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders of the parts of ``table`` that were written to their end, by number."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/part-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = sorted((str(f.getPath().getParent()) for f in found), reverse=True)
+    return {int(f.rsplit("/part-", 1)[1].split("-")[0]): f for f in folders}
+
+
+def append_part(rows: DataFrame, table: str, number: int) -> DataFrame:
+    """Add ``rows`` to ``table`` as its part ``number`` and return that part as stored.
+
+    A part that is there already stays as it is, so a step that is repeated after a failure adds
+    nothing twice. What a failed step leaves behind is never read.
+    """
+    spark = rows.sparkSession
+    stored = part_folders(spark, table).get(number)
+    return spark.read.schema(rows.schema).parquet(stored) if stored else \
+        write_and_reload(rows, f"{table}/part-{number:012d}-{uuid.uuid4().hex}")
+
+
+def read_parts(spark: SparkSession, table: str, schema: str | StructType, below: int | None = None) -> DataFrame:
+    """All parts of ``table``, or those numbered ``below`` a limit; without any, an empty table."""
+    folders = [f for n, f in part_folders(spark, table).items() if below is None or n < below]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

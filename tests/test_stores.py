@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from barrelscope.functions.ranking import global_rank
+from barrelscope.functions.storage import append_part, read_parts
 from barrelscope.operators.regimes import KMEANS_INPUTS, kmeans_regimes
-from barrelscope.sources.news_ingest import append_missing, daily_batches
+from barrelscope.sources.news_ingest import daily_batches
 
 
 def test_rank_of_many_wide_rows_has_no_gap(spark):
@@ -29,12 +30,15 @@ def test_link_headline_stays_on_each_day(spark):
     assert both == alone
 
 
-def test_history_is_appended_once(spark):
-    path = tempfile.mkdtemp(prefix="history-") + "/rows"
-    rows = spark.range(5).withColumn("v", F.lit(1))
-    assert append_missing(rows, path, ["id"]).count() == 5
-    assert append_missing(rows, path, ["id"]).count() == 5
-    assert append_missing(spark.range(7).withColumn("v", F.lit(2)), path, ["id"]).groupBy("v").count().orderBy("v").collect() == [(1, 5), (2, 2)]
+def test_parts_are_appended_once_and_unfinished_ones_never_read(spark):
+    table = tempfile.mkdtemp(prefix="history-") + "/rows"
+    assert read_parts(spark, table, "id long").count() == 0
+    assert append_part(spark.range(5), table, 1).count() == 5
+    assert append_part(spark.range(9), table, 1).count() == 5
+    assert append_part(spark.range(5, 7), table, 12).count() == 2
+    spark.range(100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/part-000000000013-half")
+    assert sorted(r.id for r in read_parts(spark, table, "id long").collect()) == list(range(7))
+    assert read_parts(spark, table, "id long", below=12).count() == 5
 
 
 def test_kmeans_ignores_row_order(spark):
