@@ -215,12 +215,19 @@ FEATURE_COLUMNS = [
 ]
 
 
-def complete_feature_rows(features: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Rows where every feature is present; spread may be missing for symbols without a companion."""
-    no_companion = instruments.select("symbol", F.col("companion").isNull().alias("_nocomp"))
-    required = [c for c in FEATURE_COLUMNS if c not in ("symbol", "date", "spread")]
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    cond = cond & (F.col("spread").isNotNull() | F.coalesce(F.col("_nocomp"), F.lit(True)))
-    return features.join(no_companion, "symbol", "left").filter(cond).select(*FEATURE_COLUMNS)
+def with_missing(features: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """``features`` with ``missing``, the names of the feature columns that a row lacks.
+
+    The spread is only asked of symbols whose companion has any bars.
+    """
+    traded = bars.select(F.col("symbol").alias("companion")).distinct()
+    paired = instruments.join(traded, "companion", "left_semi").select("symbol", F.lit(True).alias("_paired"))
+    lacks = {c: F.col(c).isNull() for c in FEATURE_COLUMNS[2:]}
+    lacks["spread"] &= F.col("_paired").isNotNull()
+    missing = F.array_compact(F.array(*[F.when(lack, F.lit(c)) for c, lack in lacks.items()]))
+    return features.join(paired, "symbol", "left").withColumn("missing", missing).drop("_paired")
+
+
+def complete_feature_rows(features: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """The rows that lack no feature."""
+    return with_missing(features, instruments, bars).where(F.size("missing") == 0).select(*FEATURE_COLUMNS)

@@ -24,6 +24,11 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return barsrc.clean_bars(resolved_bars(spark, root))
 
 
+def stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars for jobs that read them several times: resolved once and stored for the run."""
+    return write_and_reload(clean_bars(spark, root), run_dir(spark, "clean_bars"))
+
+
 def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Resolve delivered bars and upsert them into the bar table kept at ``store``.
 
@@ -101,15 +106,15 @@ def benchmark_spread(spark: SparkSession, root: str) -> DataFrame:
     return _keyed(df, ["companion", "spread"])
 
 
-def all_features(spark: SparkSession, root: str) -> DataFrame:
+def all_features(spark: SparkSession, root: str, bars: DataFrame | None = None) -> DataFrame:
     """Every feature of every clean bar, before the completeness filter."""
-    return feat.technical_features(clean_bars(spark, root), read_table(spark, root, "instruments"),
-                                   REFERENCE_SYMBOL)
+    return feat.technical_features(bars or stored_bars(spark, root), read_table(spark, root, "instruments"), REFERENCE_SYMBOL)
 
 
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+def feature_rows(spark: SparkSession, root: str, bars: DataFrame | None = None) -> DataFrame:
     """Rows of the feature table: complete rows only (computed, not stored)."""
-    return feat.complete_feature_rows(all_features(spark, root), read_table(spark, root, "instruments"))
+    bars = bars or stored_bars(spark, root)
+    return feat.complete_feature_rows(all_features(spark, root, bars), read_table(spark, root, "instruments"), bars)
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -119,10 +124,10 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     Validation tables (null profile, constant columns, target correlation) are written
     beside it.
     """
-    out = run_dir(spark, "features")
-    full = write_and_reload(all_features(spark, root), out + "/all_rows")
+    out, bars = run_dir(spark, "features"), stored_bars(spark, root)
+    full = write_and_reload(all_features(spark, root, bars), out + "/all_rows")
     table = write_and_reload(
-        feat.complete_feature_rows(full, read_table(spark, root, "instruments")), out + "/features")
+        feat.complete_feature_rows(full, read_table(spark, root, "instruments"), bars), out + "/features")
     write_and_reload(profile.null_profile(full), out + "/null_profile")
     write_and_reload(profile.constant_columns(table), out + "/constant_columns")
     write_and_reload(profile.target_correlation(table), out + "/target_correlation")

@@ -50,6 +50,8 @@ def new_stories(items: DataFrame, earlier: DataFrame, min_length: int = 15) -> D
     first = rows.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_r"))
     met = earlier.select(*keys).join(first.select(*keys), keys, "left_semi")
     new = first.join(met, keys, "left_anti").select(*keys, "_r.*")
+    # Scoring takes far longer than its few bytes suggest, so the rows are spread over all cores.
+    new = new.repartition(items.sparkSession.sparkContext.defaultParallelism)
     return score_kept(new).select(*KEPT_COLUMNS, *STORY)
 
 
