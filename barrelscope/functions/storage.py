@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -52,26 +53,6 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         else df.sparkSession.read.format(fmt).load(path).select(*df.columns)
 
 
-def _versions(spark: SparkSession, pattern: str) -> list[int]:
-    """The numbers of the versions in or under whose folders ``pattern`` finds something."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [int(str(f.getPath()).rsplit("version-", 1)[1].split("/")[0]) for f in found]
-
-
-def merge_stored(store: str, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``incoming`` into the table kept at ``store`` and return the stored result.
-
-    Every run writes a whole new version beside the older ones, so readers of those and a run
-    that fails halfway do no harm: only versions written to their end are ever merged into.
-    """
-    spark, base = incoming.sparkSession, f"{store.rstrip('/')}/version-"
-    whole = _versions(spark, base + "*/_SUCCESS")
-    stored = spark.read.parquet(f"{base}{max(whole):06d}") if whole else None
-    number = max(_versions(spark, base + "*"), default=0) + 1
-    return write_and_reload(merge(stored, incoming), f"{base}{number:06d}")
-
-
 def part_folders(spark: SparkSession, table: str) -> dict[int, str]:
     """The folders of the parts of ``table`` that were written to their end, by number."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/part-*/_SUCCESS")
@@ -96,3 +77,39 @@ def read_parts(spark: SparkSession, table: str, schema: str | StructType, below:
     """All parts of ``table``, or those numbered ``below`` a limit; without any, an empty table."""
     folders = [f for n, f in part_folders(spark, table).items() if below is None or n < below]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _manifest(spark: SparkSession, table: str, at: int | None) -> dict[int, str]:
+    """The folder that holds each year of ``table`` in its latest version, or in that of number ``at`` or before."""
+    versions = {n: f for n, f in part_folders(spark, f"{table}/manifest").items() if at is None or n <= at}
+    rows = spark.read.schema("year int, folder string").parquet(versions[max(versions)]).collect() if versions else []  # a row per year
+    return {r.year: f"{table}/{r.folder}" for r in rows}
+
+
+def read_years(spark: SparkSession, table: str, schema: str | StructType, years: list[int] | None = None, at: int | None = None) -> DataFrame:
+    """The rows of a table kept by ``merge_years``, all or those of some ``years``; without any, an empty table."""
+    folders = [f for y, f in _manifest(spark, table, at).items() if years is None or y in years]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_years(table: str, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], date: str, at: int | None = None) -> int:
+    """Merge ``incoming`` into the table kept at ``table``, which is divided by the year of column ``date``.
+
+    Only years in which ``incoming`` has rows that are not stored yet are written anew, each to a new
+    folder; a manifest, written last, says where every year is. So readers of older versions
+    and runs that fail halfway do no harm. The merge starts from version ``at``, by default the
+    latest. Returns the number of the resulting version, to be read with ``read_years``.
+    """
+    spark, schema, year = incoming.sparkSession, incoming.schema, F.year(date)
+    latest = max(part_folders(spark, f"{table}/manifest"), default=0)
+    at = latest if at is None else at
+    fresh = incoming.subtract(read_years(spark, table, schema, at=at))
+    years = [r[0] for r in fresh.select(year).distinct().collect()]
+    if not years:
+        return at
+    merged = merge(read_years(spark, table, schema, years, at), incoming.where(year.isin(years)))
+    data = f"data-{uuid.uuid4().hex}"
+    merged.withColumn("_year", year).write.partitionBy("_year").parquet(f"{table}/{data}")
+    places = {y: f.removeprefix(f"{table}/") for y, f in _manifest(spark, table, at).items()} | {y: f"{data}/_year={y}" for y in years}
+    append_part(spark.createDataFrame(list(places.items()), "year int, folder string").coalesce(1), f"{table}/manifest", latest + 1)
+    return latest + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelscope.functions.storage import merge_stored, run_dir, write_and_reload
+from barrelscope.functions.storage import merge_years, read_years, run_dir, write_and_reload
 from barrelscope.operators import features as feat
 from barrelscope.operators import profile
 from barrelscope.sources import bars as barsrc
@@ -39,7 +39,8 @@ def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None)
     raw = read_table(spark, root, "price_bars")
     out = run_dir(spark, "bars")
     write_and_reload(barsrc.unknown_ticker_rows(raw, instruments), out + "/unknown_tickers")
-    return merge_stored(store or out + "/bars", barsrc.resolve_bars(raw, instruments), barsrc.upsert_bars)
+    bars, table = barsrc.resolve_bars(raw, instruments), store or out + "/bars"
+    return read_years(spark, table, bars.schema, at=merge_years(table, bars, barsrc.upsert_bars, "date"))
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,8 @@ PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 BAR_COLUMNS = ["symbol", "date", *PRICE_FIELDS, "loaded_at", "bad"]
 
 
-def resolve_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One row per (symbol, date) from delivered bars.
+def resolve_bars(bars: DataFrame, instruments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (symbol, date) from delivered bars, or for each value of the columns ``by`` too.
 
     Tickers map to symbols by exact match; unknown tickers drop out. Among a key's rows the
     greatest ``loaded_at`` wins, then the greatest close (nulls last), then the greatest open.
@@ -27,13 +27,13 @@ def resolve_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     most one row per calendar day (times its restatements), which bounds any partition.
     """
     inst = instruments.select("symbol", "ticker")
-    cleaned = bars.select("ticker", "date", "loaded_at",
+    cleaned = bars.select("ticker", "date", "loaded_at", *by,
                           *[nan_to_null(c).alias(c) for c in PRICE_FIELDS])
     joined = cleaned.join(inst, "ticker").repartition("symbol")
-    best = (joined.groupBy("symbol", "date")
+    best = (joined.groupBy("symbol", "date", *by)
             .agg(F.max(F.struct("loaded_at", "close", "open", "high", "low", "volume")).alias("b")))
     out = best.select("symbol", "date", *[F.col("b." + c).alias(c) for c in PRICE_FIELDS],
-                      F.col("b.loaded_at").alias("loaded_at"))
+                      F.col("b.loaded_at").alias("loaded_at"), *by)
     bad = (F.coalesce(F.col("close") <= 0, F.lit(True))
            | F.coalesce(F.col("high") < F.col("low"), F.lit(False))
            | F.coalesce(F.col("volume") < 0, F.lit(False)))
@@ -51,13 +51,11 @@ def unknown_ticker_rows(bars: DataFrame, instruments: DataFrame) -> DataFrame:
             .groupBy("ticker").count())
 
 
-def upsert_bars(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def upsert_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge newly resolved bars into the stored table on (symbol, date); latest load wins.
 
     Applying the same input twice leaves the table unchanged.
     """
-    if stored is None:
-        return incoming.select(*BAR_COLUMNS)
     both = stored.select(*BAR_COLUMNS).unionByName(incoming.select(*BAR_COLUMNS))
     best = both.groupBy("symbol", "date").agg(
         F.max(F.struct("loaded_at", "close", "open", "high", "low", "volume", "bad")).alias("b"))

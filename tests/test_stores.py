@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barrelscope.functions.ranking import global_rank
@@ -69,11 +71,62 @@ def test_bars_merge_into_the_kept_table(spark, tmp_path):
     assert read(ingest_price_bars(spark, second)) == [(1, 10.5), (2, 99.0), (3, 12.0)]
 
 
-def test_unfinished_versions_are_passed_over(spark, tmp_path):
-    from barrelscope.functions.storage import merge_stored
-    add = lambda stored, new: new if stored is None else stored.union(new)
-    store = str(tmp_path / "table")
-    merge_stored(store, spark.range(3), add)
-    (tmp_path / "table" / "version-000002").mkdir()  # as a run leaves it that was stopped
-    assert merge_stored(store, spark.range(2), add).count() == 5
-    assert merge_stored(store, spark.range(1), add).count() == 6
+def test_only_changed_years_are_written_and_unfinished_versions_passed_over(spark, tmp_path):
+    from barrelscope.functions.storage import merge_years, read_years
+    table = str(tmp_path / "table")
+
+    def merge(*rows):
+        df = spark.createDataFrame([(dt.date(y, 1, 1), v) for y, v in rows], "day date, v int")
+        version = merge_years(table, df, lambda old, new: old.union(new).groupBy("day").agg(F.max("v").alias("v")), "day")
+        return version, sorted((r.day.year, r.v) for r in read_years(spark, table, df.schema).collect())
+
+    assert merge((2024, 1), (2025, 1)) == (1, [(2024, 1), (2025, 1)])
+    written = set(tmp_path.glob("table/data-*/_year=2024/*.parquet"))
+    (tmp_path / "table" / "manifest" / "part-000000000002-half").mkdir()  # as a run leaves it that was stopped
+    assert merge((2024, 1), (2025, 3)) == (2, [(2024, 1), (2025, 3)])
+    assert set(tmp_path.glob("table/data-*/_year=2024/*.parquet")) == written
+    assert merge((2025, 3)) == (2, [(2024, 1), (2025, 3)])
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_refresh_log_matches_a_loop_over_days(spark, request, scale, tmp_path):
+    """Every day's table is resolved anew from all rows loaded until then; three runs log the same as one."""
+    from barrelscope.plans.ingest import daily_refresh_log, ingest_macro_series
+    from barrelscope.plans.prices import ingest_price_bars
+    root = request.getfixturevalue(scale)
+    names = {"bars": ("price_bars", "instruments", "ticker"), "macro": ("macro_observations", "macro_series", "series_id")}
+    tables = {n: pd.read_parquet(f"{root}/{n}.parquet") for pair in names.values() for n in pair[:2]}
+    want, days = {}, set()
+    for dataset, (name, catalog, key) in names.items():
+        rows = tables[name].assign(day=tables[name].loaded_at.dt.date)
+        ids = tables[catalog].set_index(key)["symbol" if dataset == "bars" else "name"].to_dict()
+        days |= set(rows.day)
+        stored = {}
+        for day, own in rows.groupby("day"):
+            before, fields = dict(stored), ["close", "open", "high", "low", "volume"] if dataset == "bars" else ["value"]
+            best = {}
+            for r in own[own[key].isin(ids)].to_dict("records"):
+                values = tuple(None if pd.isna(r[f]) else r[f] for f in fields)
+                rank = (r["loaded_at"], *[(v is not None, v if v is not None else 0) for v in values]) if dataset == "bars" else (r["loaded_at"], values[0] or "")
+                place = (r[key], r["date" if dataset == "bars" else "obs_date"])
+                if place not in best or rank > best[place][0]:
+                    best[place] = rank, values if dataset == "bars" else pd.to_numeric(pd.Series(values), errors="coerce").tolist()
+            stored |= {k: str(v[1]) for k, v in best.items()}
+            changed = [k for k in best if k in before and before[k] != stored[k]]
+            want[dataset, day] = (len(own), int((~own[key].isin(ids)).sum()), len(stored) - len(before), len(changed), len(stored))
+
+    def log(df):
+        return {(r.dataset, r.load_date): tuple(r)[2:] for r in df.collect()}
+
+    assert log(daily_refresh_log(spark, root)) == want
+    store = str(tmp_path / "store")
+    for k, until in enumerate([sorted(days)[len(days) // 3], sorted(days)[len(days) // 2], max(days), max(days)]):
+        part = {n: spark.read.parquet(f"{root}/{n}.parquet").where(F.to_date("loaded_at") <= F.lit(until)) for n in ("price_bars", "macro_observations")}
+        folder = _tables(tmp_path / str(k), **part, **{n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("instruments", "macro_series")})
+        split = log(daily_refresh_log(spark, folder, store))
+    assert split == want
+    from barrelscope.functions.storage import read_years
+    for name, job in (("bars", ingest_price_bars), ("macro", ingest_macro_series)):
+        whole = job(spark, root)
+        kept = read_years(spark, f"{store}/{name}/table", whole.schema)
+        assert kept.exceptAll(whole).isEmpty() and whole.exceptAll(kept).isEmpty()
