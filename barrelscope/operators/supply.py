@@ -42,3 +42,40 @@ def weekly_changes(records: DataFrame) -> DataFrame:
     change = F.col("value") - F.col("prev_value")
     return out.select(*SERIES_KEY, "period", "value", "prev_value", change.alias("change"),
                       rnd(div(change * 100.0, F.abs(F.col("prev_value"))), 2).alias("pct_change"))
+
+
+def report_directions(records: DataFrame) -> DataFrame:
+    """(dataset, period, direction, reports): how many series rose ('build') or fell ('draw') against seven days earlier.
+
+    A series is one dataset, area, product, process and unit; its value for a period is the
+    one fetched last.
+    """
+    series = ["dataset", "duoarea", "product", "process", "units"]
+    rows = records.select("dataset", *[F.col("attrs")[c].alias(c) for c in series[1:]], F.try_to_date("period", "yyyy-MM-dd").alias("period"),
+                          "fetched_at", "payload_id", "position", "value").where("value is not null and period is not null")
+    latest = rows.groupBy(*series, "period").agg(F.max(F.struct("fetched_at", "payload_id", "position", "value"))["value"].alias("value"))
+    week_before = Window.partitionBy(*series).orderBy(F.unix_date("period")).rangeBetween(-7, -7)
+    change = F.col("value") - F.max("value").over(week_before)
+    moved = latest.withColumn("direction", F.when(change > 0, "build").when(change < 0, "draw")).where("direction is not null")
+    return moved.groupBy("dataset", "period", "direction").agg(F.count("*").alias("reports"))
+
+
+def following_returns(bars: DataFrame, rows: int = 5) -> DataFrame:
+    """(symbol, period, reaction): for every calendar day, the return from the last bar until then to the ``rows``-th bar after it.
+
+    A bar answers for the days until the symbol's next one, so the bars after such a day are those
+    that follow it in the series, whatever days are missing.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    found = bars.select("symbol", "date", F.lead("date").over(w).alias("_next"), (div(F.lead("close", rows).over(w), F.col("close")) - 1).alias("reaction"))
+    days = F.sequence("date", F.date_sub("_next", 1))
+    return found.where("reaction is not null").select("symbol", F.explode(days).alias("period"), "reaction")
+
+
+def price_reactions(records: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per (dataset, symbol, direction), the mean return over the five bars after supply reports and the share that rose."""
+    both = report_directions(records).join(following_returns(bars), "period")
+    n = F.sum("reports")
+    return both.groupBy("dataset", "symbol", "direction").agg(
+        n.alias("reports"), (100 * F.sum(F.col("reports") * F.col("reaction")) / n).alias("mean_return_pct"),
+        (F.sum(F.when(F.col("reaction") > 0, F.col("reports")).otherwise(0)) / n).alias("up_share"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barrelscope.functions.storage import merge_years, read_years, run_dir, write_and_reload
 from barrelscope.operators import features as feat
 from barrelscope.operators import profile
+from barrelscope.operators.correlation import yearly_correlations
 from barrelscope.sources import bars as barsrc
 from barrelscope.sources.tables import read_table
 
@@ -154,3 +155,11 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
 def align_series(spark: SparkSession, root: str, symbols=DEFAULT_ALIGN) -> DataFrame:
     from barrelscope.operators.align import align_closes
     return align_closes(clean_bars(spark, root), list(symbols))
+
+
+def market_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """For every pair of instruments and calendar year, the correlation of their daily returns."""
+    bars = clean_bars(spark, root).select("symbol", "date", "close")
+    # Stored, as the number of symbols decides how they are dealt into blocks.
+    returns = write_and_reload(feat.add_returns(bars, spans=(1,), momentum=()).select("symbol", "date", "return_1d"), run_dir(spark, "returns"))
+    return yearly_correlations(returns)
