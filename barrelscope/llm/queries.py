@@ -79,7 +79,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """The spans of 20 words or more that a document repeats of earlier ones."""
+    """The lines that a document repeats of earlier ones, and other passages from 20 words on."""
     found = passages.repeated_spans(read(spark, root, "documents"), min_words=20)
     return found.select(F.when(F.col("_id") != NO_ID, F.col("_id")).alias("doc_id"), F.col("_text").alias("text_hash"), "spans")
 

@@ -32,3 +32,29 @@ def test_planted_passages(spark):
     assert sorted((r.doc_id or -1, r.text or "", r.spans) for r in done.collect()) == sorted(
         (d or -1, cut(t, [s.asDict() for s in got.get(d, [])]) or "", 5) for d, t in rows)
     assert repeated_spans(df.limit(0)).count() == 0
+
+
+def test_every_repeated_line_goes_and_first_ones_stay(spark):
+    """Made-up texts of few different lines, short ones too, against a loop over all lines."""
+    rnd = random.Random(7)
+    lines = [" ".join(f"v{rnd.randint(0, 99)}" for _ in range(rnd.randint(1, 14))) + rnd.choice([".", ", and more.", ""]) for _ in range(400)]
+    rows = [(d, "\n".join(rnd.choice([str.upper, str.title, str])(rnd.choice(lines)) for _ in range(rnd.randint(1, 9)))) for d in range(150)]
+    rows += [(150, "\n".join(lines * 100)), (151, "x " * 30_000), (152, "begins otherwise " + "x " * 900), (3, rows[3][1])]
+    found = {r._id: r.spans for r in repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = set()
+    for d, text in rows[:151]:
+        gone, at = [range(s.start, s.end) for s in found.get(d, [])], 0
+        for line in text.split("\n"):
+            key, middle = " ".join(line.lower().split()), at + len(line) // 2
+            assert any(middle in g for g in gone) or key not in seen, (d, line)
+            # What stays is whole: no short passage within a new line is taken out.
+            assert key in seen or not any(at in g and at + len(line) - 1 in g for g in gone)
+            seen.add(key)
+            at += len(line) + 1
+    assert 151 not in found and sum(s.words for s in found[152]) >= 900
+
+
+def test_repeated_rows_are_one_document(spark):
+    text = "only here.\n" + "word " * 3
+    df = spark.createDataFrame([(1, text), (1, text), (None, "else")], "doc_id long, text string")
+    assert repeated_spans(df).count() == 0
