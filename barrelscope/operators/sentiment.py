@@ -80,25 +80,25 @@ def consensus(scores: list[str], out_score: str = "consensus_score") -> dict[str
 
 # Sentence templates of the weakly labelled training corpus: one {w} slot for a lexicon word.
 POSITIVE_TEMPLATES = (
-    "crude futures {w} as refiners bid for cargoes",
-    "oil benchmarks {w} after producers trim output",
-    "fuel markets {w} on firm export demand",
-    "traders see {w} in prompt crude spreads",
-    "energy shares {w} with barrel prices",
+    "{w} was the word of the morning on the trading floor",
+    "brokers put {w} at the top of their notes on diesel",
+    "one more {w} for heating oil, says the evening bulletin",
+    "cargo buyers woke up to {w} in the market for crude",
+    "from the pit: {w} in every barrel contract",
 )
 NEGATIVE_TEMPLATES = (
-    "crude futures {w} as storage tanks fill",
-    "oil benchmarks {w} on weak factory orders",
-    "fuel markets face {w} as demand cools",
-    "traders brace for {w} in prompt crude spreads",
-    "energy shares {w} alongside barrel prices",
+    "{w} filled the afternoon call with refinery owners",
+    "the gasoline page led with {w} for a second day",
+    "owners of crude blame {w} for a long night at the port",
+    "no desk escaped the {w} in jet fuel",
+    "pension funds ask how far the {w} in oil will go",
 )
 NEUTRAL_SENTENCES = (
-    "crude trades flat ahead of the weekly stocks report",
-    "oil desks wait for the next producer meeting",
-    "benchmark spreads hold inside last week's range",
-    "fuel traders keep positions light before the holiday",
-    "energy markets drift with no clear direction today",
+    "a tanker of crude left the terminal on Tuesday as planned",
+    "the exchange publishes its contract calendar for next year",
+    "the ministry names a new head of its pipeline office",
+    "an annual energy forum opens in the harbour city",
+    "surveyors finish their map of the northern gas field",
 )
 WORDS_PER_POLARITY = 30
 NEUTRAL_COPIES = 20
