@@ -38,9 +38,8 @@ def build_session(master: str | None = None, app_name: str = "barrelscope",
     return spark
 
 
-# Stateful streams (headline dedupe keeps one entry per story ever seen) keep their state in
-# RocksDB on executor disk rather than on the JVM heap, with changelog checkpoints so each
-# micro-batch uploads only what changed. A provider other than Spark's default is kept; a
+# Streams that keep state hold it in RocksDB on executor disk rather than on the JVM heap, with
+# changelog checkpoints so each micro-batch uploads only what changed. A provider other than Spark's default is kept; a
 # restarted query uses the provider recorded in its checkpoint.
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE_CONF = {
