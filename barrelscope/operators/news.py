@@ -123,11 +123,12 @@ def equal_width_histogram(values: DataFrame, group: list[str], value: str, bins)
     nb = F.lit(bins) if isinstance(bins, int) else bins
     bounds = values.groupBy(*group).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     bounds = bounds.withColumn("_bins", nb)
-    v = values.join(bounds, group)
+    # Equal values are counted first, so that a few large groups don't meet their bounds row by row.
+    v = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")).join(bounds, group)
     width = (F.col("hi") - F.col("lo")) / F.col("_bins")
     raw = F.floor((F.col(value) - F.col("lo")) / width).cast("int") + 1
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.col("_bins")))
-    counts = v.select(*group, b.alias("bin")).groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = v.select(*group, b.alias("bin"), "_n").groupBy(*group, "bin").agg(F.sum("_n").alias("n"))
     grid = bounds.select(*group, "lo", "hi", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
     return grid.join(counts, [*group, "bin"], "left").select(
         *group, "bin", "lo", "hi", "_bins", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
