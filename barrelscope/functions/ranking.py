@@ -29,3 +29,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     out = local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")) \
         .drop("_pid", "_local", "_offset")
+
+
+def grouped_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys, ``value``): the exact median of each group, the midpoint of two middles, for groups of any size.
+
+    Counts by whole numbers find where the middle lies; only the values there are put in order.
+    """
+    cells = df.where(F.col(value).isNotNull()).groupBy(*keys, F.floor(value).alias("_cell")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    cells = cells.withColumns({"_all": F.sum("_n").over(group), "_before": F.sum("_n").over(group.orderBy("_cell")) - F.col("_n")})
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = cells.where((F.col("_before") < high) & (F.col("_before") + F.col("_n") >= low)).withColumns({"_low": low, "_high": high})
+    place = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy(value)) + F.col("_before")
+    found = df.withColumn("_cell", F.floor(value)).join(middle, [*keys, "_cell"]).withColumn("_place", place)
+    return found.where("_place in (_low, _high)").groupBy(*keys).agg(F.avg(value).alias(value))

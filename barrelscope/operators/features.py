@@ -11,14 +11,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barrelscope.functions.columns import div
 from barrelscope.functions.windows import rolling, rolling_rows, series
-from barrelscope.session import ship_library
 
 ANNUAL = math.sqrt(252.0)
 
@@ -150,32 +147,32 @@ def add_reference_close(df: DataFrame, reference: DataFrame, name: str, column:
     return df.join(F.broadcast(ref), "date", "left")
 
 
-MACD_FIELDS = [T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType()),
-               T.StructField("macd_histogram", T.DoubleType())]
-
-
-def _ewma_group(fast: int, slow: int, signal: int, price: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort")
-        x = pdf[price].astype("float64")
-        macd = x.ewm(span=fast, adjust=False).mean() - x.ewm(span=slow, adjust=False).mean()
-        sig = macd.ewm(span=signal, adjust=False).mean()
-        return pdf.assign(macd=macd.to_numpy(), macd_signal=sig.to_numpy(),
-                          macd_histogram=(macd - sig).to_numpy())
-    return run
-
-
 def add_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
              price: str = "close") -> DataFrame:
-    """MACD line, signal and histogram from EWMAs started at each symbol's first row.
+    """MACD line, signal and histogram from exponentially weighted means started at each symbol's first row.
 
-    The recurrence y = (1 - a) y + a x has no window frame, so each symbol's series is
-    handed to one pandas call (grouped by symbol, Arrow-batched). Only the columns present
-    in ``df`` travel; select first to keep the exchange narrow.
+    The mean y = (1 - a) y + a x is a running sum of x (1 - a)^-i, scaled back at every row. The sums
+    start anew in blocks of rows, as the powers grow without end. A block carries on from the
+    one before it; rows further back weigh less than a double can hold. Prices are never null.
     """
-    schema = T.StructType(list(df.schema.fields) + MACD_FIELDS)
-    ship_library(df.sparkSession)
-    return df.groupBy("symbol").applyInPandas(_ewma_group(fast, slow, signal, price), schema)
+    rows = 20 * (max(fast, slow, signal) + 1)  # (1 - a)^rows < e^-40 for every span
+    row = F.row_number().over(series()) - 1
+    out = df.withColumn("_row", row).withColumns({"_block": F.floor(F.col("_row") / rows), "_place": F.col("_row") % rows})
+    out = _add_ewma(out, {"_fast": (price, fast), "_slow": (price, slow)}, rows)
+    out = _add_ewma(out.withColumn("macd", F.col("_fast") - F.col("_slow")), {"macd_signal": ("macd", signal)}, rows)
+    return out.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal")).drop("_row", "_block", "_place", "_fast", "_slow")
+
+
+def _add_ewma(df: DataFrame, means: dict[str, tuple[str, int]], rows: int) -> DataFrame:
+    """Add exponentially weighted means, given as name -> (column, span), to rows dealt into blocks of ``rows``."""
+    block = series(["symbol", "_block"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block_before = series(order="_block").rangeBetween(-1, -1)
+    keep = {name: 1 - 2 / (span + 1) for name, (_, span) in means.items()}
+    own = {f"_own{n}": (1 - keep[n]) * F.pow(F.lit(keep[n]), "_place") * F.sum(F.col(c) * F.pow(F.lit(keep[n]), -F.col("_place"))).over(block)
+           for n, (c, _) in means.items()}
+    end = F.col("_place") == rows - 1
+    carried = {n: F.coalesce(F.max(F.when(end, F.col(f"_own{n}"))).over(block_before), F.first(c).over(series())) for n, (c, _) in means.items()}
+    return df.withColumns(own).withColumns({n: F.col(f"_own{n}") + F.pow(F.lit(keep[n]), F.col("_place") + 1) * c for n, c in carried.items()}).drop(*own)
 
 
 def technical_features(bars: DataFrame, instruments: DataFrame, reference_symbol: str = "VLX") -> DataFrame:
@@ -188,8 +185,6 @@ def technical_features(bars: DataFrame, instruments: DataFrame, reference_symbol
     df = add_rsi(df)
     df = add_bollinger(df)
     df = add_lagged_features(df)
-    # The EWMA step goes last: its grouped pandas output keeps the per-symbol layout only
-    # for operators below it, so placing it first would force a second shuffle.
     df = add_macd(df.drop("companion"))
     vix_ma = reference_moving_average(bars, reference_symbol, 20)
     df = df.join(F.broadcast(vix_ma), "date", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelscope.functions.columns import col_, div, polarity_label, rnd
+from barrelscope.functions.ranking import grouped_median
 from barrelscope.functions.text import story_key
 from barrelscope.functions.windows import series
 
@@ -32,11 +33,16 @@ def first_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str]
     return agg.select(*keys, *[F.col("_r." + c).alias(c) for c in [order, *rest]])
 
 
+def story_copies(items: DataFrame, min_length: int = 16, key_chars: int = 60) -> DataFrame:
+    """The items that belong to a story, with its key ``_key`` within their topic."""
+    rows = items.filter(F.col("headline").isNotNull() & (F.length("headline") >= min_length))
+    return rows.withColumn("_key", story_key("headline", key_chars))
+
+
 def dedupe_headlines(items: DataFrame, min_length: int = 16, key_chars: int = 60) -> DataFrame:
     """One row per (topic, story key): the earliest arrival; headlines shorter than
     ``min_length`` characters drop out and claim no key."""
-    rows = feed_rows(items).filter(F.col("headline").isNotNull() & (F.length("headline") >= min_length))
-    rows = rows.withColumn("_key", story_key("headline", key_chars))
+    rows = story_copies(feed_rows(items), min_length, key_chars)
     first = first_per_key(rows, ["topic", "_key"], "seq", HEADLINE_COLUMNS)
     return first.select(*HEADLINE_COLUMNS)
 
@@ -217,3 +223,19 @@ def tail_rows(bars: DataFrame, headlines: DataFrame, bar_rows: int = 500, headli
                          F.lit(None).cast("double").alias("value"), F.col("headline").alias("text")) \
         .filter(F.col("rank") <= headline_rows)
     return b.unionByName(h)
+
+
+def source_lead_times(items: DataFrame) -> DataFrame:
+    """Per (topic, source): the stories it carries, breaks and has alone, and its median delay in minutes on the others.
+
+    The copy with the smallest seq breaks a story. A source's copies of a story are reduced to
+    their first before anything else, so stories that many repeat cost little.
+    """
+    own = story_copies(items).groupBy("topic", "_key", "source").agg(F.min(F.struct("seq", "arrived_at")).alias("copy"))
+    story = Window.partitionBy("topic", "_key")
+    minutes = (F.unix_micros("copy.arrived_at") - F.unix_micros("first.arrived_at")) / 60e6
+    carried = own.withColumns({"first": F.min("copy").over(story), "sources": F.count("*").over(story)}).withColumn("broke", F.col("copy.seq") == F.col("first.seq")) \
+        .select("topic", "source", "sources", "broke", F.when(~F.col("broke"), minutes).alias("median_delay_minutes"))
+    counts = carried.groupBy("topic", "source").agg(
+        F.count("*").alias("stories"), F.count_if("broke").alias("broken"), F.count_if(F.col("sources") == 1).alias("exclusive"))
+    return counts.join(grouped_median(carried, ["topic", "source"], "median_delay_minutes"), ["topic", "source"], "left")

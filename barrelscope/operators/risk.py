@@ -120,6 +120,15 @@ def risk_history(signals: DataFrame) -> DataFrame:
     return with_risk(signals).select("symbol", "date", "risk_score", "risk_label", "components")
 
 
+def label_outcomes(history: DataFrame, bars: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """Per (symbol, risk_label, horizon): how the price moved in the ``horizon`` rows after days with that label."""
+    later = [F.struct(F.lit(h).alias("horizon"), (div(F.lead("close", h).over(series()), F.col("close")) - 1).alias("outcome")) for h in horizons]
+    moves = bars.select("symbol", "date", F.array(*later).alias("_later")).select("symbol", "date", F.inline("_later")).where("outcome is not null")
+    return moves.join(history.select("symbol", "date", "risk_label"), ["symbol", "date"]).groupBy("symbol", "risk_label", "horizon").agg(
+        F.count("*").alias("days"), (100 * F.avg("outcome")).alias("mean_return_pct"), (100 * F.min("outcome")).alias("worst_return_pct"),
+        (F.count_if(F.col("outcome") < 0) / F.count("*")).alias("down_share"))
+
+
 def latest_per_key(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
     """Each key's row with the greatest ``order`` value (grouped ``max_by``, map-side partial)."""
     others = [c for c in df.columns if c != key]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barrelscope.functions.columns import rnd
 from barrelscope.functions.storage import append_part, part_folders, read_parts, run_dir, write_and_reload
-from barrelscope.operators import live_risk
+from barrelscope.operators import intraday, live_risk
 from barrelscope.operators import risk as riskop
 from barrelscope.plans.prices import clean_bars
 from barrelscope.sources import news_ingest
@@ -99,6 +99,12 @@ def stream_dedupe_score(spark: SparkSession, root: str) -> DataFrame:
     return run_headline_stream(spark, root, run_dir(spark, "live"))
 
 
+def headline_price_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How each instrument's price moved in the 10 and 120 minutes around bullish, bearish and neutral headlines on its topic."""
+    kept = run_headline_stream(spark, root, run_dir(spark, "headline_impact"))
+    return intraday.headline_impact(kept, read_table(spark, root, "quote_ticks"), read_table(spark, root, "instruments"))
+
+
 def stream_window_sentiment(spark: SparkSession, root: str, cadence: int = 10) -> DataFrame:
     out = run_dir(spark, "live")
     run_headline_stream(spark, root, out)

@@ -18,6 +18,11 @@ def dedupe_headlines(spark: SparkSession, root: str) -> DataFrame:
     return news.dedupe_headlines(read_table(spark, root, "news_items"))
 
 
+def source_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Which outlets report first: the stories each one carries and breaks, and how far it trails on the others."""
+    return news.source_lead_times(read_table(spark, root, "news_items"))
+
+
 def dictionary_score(spark: SparkSession, root: str) -> DataFrame:
     h = dedupe_headlines(spark, root)
     return h.select("topic", "seq", sentiment.dictionary_score("headline").alias("dict_score"))

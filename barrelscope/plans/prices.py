@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barrelscope.functions.storage import merge_years, read_years, run_dir, write_and_reload
 from barrelscope.operators import features as feat
-from barrelscope.operators import profile
+from barrelscope.operators import intraday, profile
 from barrelscope.operators.correlation import yearly_correlations
 from barrelscope.sources import bars as barsrc
 from barrelscope.sources.tables import read_table
@@ -163,3 +163,8 @@ def market_correlations(spark: SparkSession, root: str) -> DataFrame:
     # Stored, as the number of symbols decides how they are dealt into blocks.
     returns = write_and_reload(feat.add_returns(bars, spans=(1,), momentum=()).select("symbol", "date", "return_1d"), run_dir(spark, "returns"))
     return yearly_correlations(returns)
+
+
+def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Store the ten-minute bars of every instrument, made from its trade prints."""
+    return write_and_reload(intraday.intraday_bars(read_table(spark, root, "quote_ticks")), run_dir(spark, "intraday_bars"))

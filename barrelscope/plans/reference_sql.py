@@ -292,6 +292,30 @@ FROM bar_series b ASOF JOIN known k ON b.series_id = k.series_id AND b.date >= k
 """
 
 
+INTRADAY_BARS_SQL = """
+WITH prints AS (SELECT DISTINCT quote_id, symbol, ts, price, CASE WHEN size > 0 THEN size END AS size
+  FROM quote_ticks WHERE price > 0 AND NOT isnan(price))
+SELECT symbol, to_timestamp(600 * floor(epoch(ts) / 600)) AS bar_start, arg_min(price, (ts, quote_id)) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, (ts, quote_id)) AS close, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume,
+  sum(price * size) / sum(size) AS vwap, count(*) AS trades
+FROM prints GROUP BY ALL
+"""
+
+SOURCE_LEADS_SQL = r"""
+WITH copies AS (
+  SELECT topic, source, seq, arrived_at, regexp_replace(lower(substring(headline, 1, 60)), '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS story
+  FROM news_items WHERE length(headline) >= 16),
+own AS (SELECT topic, story, source, min(seq) AS seq, arg_min(arrived_at, seq) AS arrived_at FROM copies GROUP BY ALL),
+ranked AS (
+  SELECT *, seq = min(seq) OVER w AS broke, count(*) OVER w AS sources,
+    (epoch_us(arrived_at) - epoch_us(first_value(arrived_at) OVER (w ORDER BY seq))) / 60e6 AS delay
+  FROM own WINDOW w AS (PARTITION BY topic, story))
+SELECT topic, source, count(*) AS stories, count_if(broke) AS broken, count_if(sources = 1) AS exclusive,
+  median(CASE WHEN NOT broke THEN delay END) AS median_delay_minutes
+FROM ranked GROUP BY ALL
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -315,5 +339,7 @@ def oracle_queries() -> dict[str, str]:
         "top_sources": BUSIEST_SOURCES_SQL,
         "dictionary_score": LEXICON_COUNT_SCORE_SQL,
         "rule_score": LEXICON_RULE_SCORE_SQL,
+        "intraday_bars": INTRADAY_BARS_SQL,
+        "source_lead_times": SOURCE_LEADS_SQL,
         "macro_asof_bars": MACRO_VALUES_AS_OF_BARS_SQL,
     }

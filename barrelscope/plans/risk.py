@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelscope.functions.storage import run_dir, write_and_reload
 from barrelscope.operators import features as feat
 from barrelscope.operators import risk
-from barrelscope.plans.prices import REFERENCE_SYMBOL, clean_bars
+from barrelscope.plans.prices import REFERENCE_SYMBOL, clean_bars, stored_bars
 from barrelscope.sources.tables import read_table
 
 
@@ -31,6 +31,13 @@ def risk_history(spark: SparkSession, root: str) -> DataFrame:
     return write_and_reload(history, run_dir(spark, "risk_history") + "/risk_history")
 
 
+def risk_label_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What each instrument's price did in the 1, 5 and 20 trading days after every risk label: does the score warn in time?"""
+    bars = stored_bars(spark, root)
+    signals = risk.price_signals(risk.price_signal_inputs(bars, read_table(spark, root, "instruments"), REFERENCE_SYMBOL))
+    return risk.label_outcomes(risk.risk_history(signals), bars)
+
+
 def current_risk_score(spark: SparkSession, root: str) -> DataFrame:
     return risk.current_risk(price_signals(spark, root))
 

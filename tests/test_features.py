@@ -1,10 +1,12 @@
 """Window features against pandas on small made-up series, and their boundary cases."""
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from barrelscope.operators import features as feat
 
@@ -31,6 +33,18 @@ def test_macd_start(spark):
     assert m["macd"].tolist() == pytest.approx([e12[0] - e26[0], e12[1] - e26[1]])
 
 
+def test_macd_matches_pandas_over_many_blocks(spark):
+    closes = {s: 50 * np.exp(np.cumsum(np.random.default_rng(n).normal(0, 0.02, rows))) for n, (s, rows) in enumerate([("A", 1700), ("B", 540), ("C", 541), ("D", 1)])}
+    df = reduce(DataFrame.union, [series_frame(spark, c, s) for s, c in closes.items()])
+    got = feat.add_macd(df.repartition(3)).orderBy("symbol", "date").toPandas()
+    for s, c in closes.items():
+        macd = pd.Series(c).ewm(span=12, adjust=False).mean() - pd.Series(c).ewm(span=26, adjust=False).mean()
+        rest = macd - macd.ewm(span=9, adjust=False).mean()
+        found = got[got.symbol == s]
+        np.testing.assert_allclose(found.macd, macd, rtol=0, atol=1e-11)
+        np.testing.assert_allclose(found.macd_histogram, rest, rtol=0, atol=1e-11)
+
+
 def test_windows_match_pandas(spark):
     rng = np.random.default_rng(7)
     closes = 50 * np.exp(np.cumsum(rng.normal(0, 0.02, 320)))
