@@ -167,11 +167,12 @@ def _add_ewma(df: DataFrame, means: dict[str, tuple[str, int]], rows: int) -> Da
     """Add exponentially weighted means, given as name -> (column, span), to rows dealt into blocks of ``rows``."""
     block = series(["symbol", "_block"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     block_before = series(order="_block").rangeBetween(-1, -1)
+    start = Window.partitionBy("symbol").orderBy("_block", "date")  # the order of the rows above, so that they are sorted once
     keep = {name: 1 - 2 / (span + 1) for name, (_, span) in means.items()}
     own = {f"_own{n}": (1 - keep[n]) * F.pow(F.lit(keep[n]), "_place") * F.sum(F.col(c) * F.pow(F.lit(keep[n]), -F.col("_place"))).over(block)
            for n, (c, _) in means.items()}
     end = F.col("_place") == rows - 1
-    carried = {n: F.coalesce(F.max(F.when(end, F.col(f"_own{n}"))).over(block_before), F.first(c).over(series())) for n, (c, _) in means.items()}
+    carried = {n: F.coalesce(F.max(F.when(end, F.col(f"_own{n}"))).over(block_before), F.first(c).over(start)) for n, (c, _) in means.items()}
     return df.withColumns(own).withColumns({n: F.col(f"_own{n}") + F.pow(F.lit(keep[n]), F.col("_place") + 1) * c for n, c in carried.items()}).drop(*own)
 
 
