@@ -11,7 +11,7 @@ A document's kind is never looked at when it is scored: its probability is the s
 Its words are drawn from an urn: every word drawn goes back with one more like it, so words that
 recur in the document grow cheaper.
 
-Each distinct word is scored once. The commonest ones, a set number of them, are sent to all
+Each distinct word is scored once. The commonest ones, up to a set number, are sent to all
 tasks; a document's other words meet theirs in a join. Both ways give the same scores.
 """
 
@@ -204,6 +204,23 @@ def _word_scores(counts: DataFrame, lattice: Lattice, total: int, distinct: int,
     return counts.select("word", "count", "by_kind").mapInArrow(scan, "word binary, count long, base double, scores array<double>")
 
 
+def _commonest(scores: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of the commonest words, and nearly as many if there are enough.
+
+    Counts of words by the size of their count, each size dealt into 32 by hash, tell from which
+    on all fit in. So every task sends its own share of them only.
+    """
+    level = 32 * F.floor(16 * F.log2(F.col("count") + 1)) + F.pmod(F.xxhash64("word"), F.lit(32))
+    words = scores.where(F.col("word") != F.lit(END)).withColumn("level", level)
+    least, found = None, 0
+    for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 32 * 16 * 63 rows
+        found += row["count"]
+        if found > size:
+            break
+        least = row.level
+    return words.where(F.col("level") >= least if least is not None else F.lit(False)).drop("level")
+
+
 def again(score: float, times: int) -> float:
     """Log10 of what a word of log10 probability ``score`` adds to the urn's odds by its draws after the first."""
     own = URN * 10 ** score
@@ -239,7 +256,7 @@ def document_scores(docs: DataFrame, training: Column, model: bytes, kind: str =
     words = total - ends
     unseen = min((single + 1) / (words + 1), 0.5) if words else 1.0  # probability that a word is new, after Good and Turing
     scores = store(_word_scores(counts, _adapted(counts, model), total, distinct, np.array(by_kind, float) - texts, unseen), "word-scores")
-    head = scores.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()  # HEAD_WORDS rows at most
+    head = _commonest(scores, HEAD_WORDS).toArrow()  # HEAD_WORDS rows at most
     table = docs.sparkSession.sparkContext.broadcast((
         {word: i for i, word in enumerate(head["word"].to_pylist())}, (head["count"].to_numpy() > 0).astype(np.int64), head["base"].to_numpy(),
         np.array(head["scores"].to_pylist(), float).reshape(-1, len(by_kind)), np.log10((texts + 1 / len(texts)) / (ends + 1))))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelscope.llm import leaks, likelihood, lines, passages, pieces, secrets, shards, simhash, toxicity, urls, weighted
+from barrelscope.llm import leaks, likelihood, lines, passages, pieces, secrets, shards, simhash, toxicity, urls
 from barrelscope.llm.tables import NO_ID, read, store
 
 # Host, path and verdict of the rules for web pages.
@@ -61,11 +61,6 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return leaks.leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
 
 
-def weighted_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
-    return weighted.fingerprints(read(spark, root, "documents"))
-
-
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text."""
     return pieces.encode(read(spark, root, "documents"), piece_model())

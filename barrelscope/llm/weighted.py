@@ -8,18 +8,15 @@ their generalised Jaccard similarity, the sum of the smaller over the sum of the
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelscope.llm.tables import store
 from barrelscope.session import ship_library
 
 SAMPLES = 64
@@ -33,10 +30,6 @@ LEVEL_MIX = np.uint64(0x9E3779B97F4A7C15)
 # Words looked at together: the draws of a very long text never lie in memory at once.
 BLOCK = 4096
 
-COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-SCHEMA = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-
 
 def signature(text: str) -> np.ndarray:
     """``SAMPLES`` numbers of 16 bits; all zero for a text without words."""
@@ -61,69 +54,26 @@ def signature(text: str) -> np.ndarray:
     return (taken >> np.uint64(48)).astype(np.uint16)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of equal samples: an estimate of generalised Jaccard similarity."""
-    return float((a == b).mean())
-
-
-def edited(text: str, following: str) -> str:
-    """``text`` with its second half replaced by as much of the beginning of ``following``."""
-    half = len(text) // 2
-    return text[:len(text) - half] + following[:half]
-
-
-def _compare(doc_id: int | None, text: str, own: np.ndarray, after: str, of_next: np.ndarray) -> tuple:
-    changed = edited(text, after)
-    new = signature(changed)
-    return (doc_id, len(text), hashlib.sha256(changed.encode("utf-8", "replace")).hexdigest(), own.astype(">u2").tobytes().hex(),
-            new.astype(">u2").tobytes().hex(), likeness(own, new), likeness(own, of_next))
-
-
-def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
-
-
-def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document with the next of its partition; hand on the texts of the first and the last."""
-    part, last, blank = TaskContext.get().partitionId(), None, (None,) * len(COLUMNS)
-    names, types = [*COLUMNS, "part", "head", "tail"], [*TYPES, pa.int32(), pa.string(), pa.string()]
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            doc_id, text = doc_id.as_py(), text.as_py() or ""
-            own = signature(text)
-            if last is None:
-                rows.append((*blank, part, text, None))
-            else:
-                rows.append((*_compare(*last, text, own), None, None, None))
-            last = doc_id, text, own
-        yield _batch(rows, names, types)
-    if last:
-        yield _batch([(last[0], *blank[1:], part, None, last[1])], names, types)
+def fingerprints(docs: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
+    """``docs`` with the texts in ``columns`` replaced by their fingerprints: ``SAMPLES`` times four hex digits.
 
+    Null texts count as empty, and texts without words are alike. All rows and other columns stay
+    as they are, repeated ones too; column names must be distinct.
+    """
+    ship_library(docs.sparkSession)
+    places = {docs.columns.index(c): c for c in columns}
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _batch([_compare(d, t, signature(t), n, signature(n)) for d, t, n in zip(*(c.to_pylist() for c in batch.columns))], COLUMNS, TYPES)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, name in places.items():
+                found = [signature(t.as_py() or "").astype(">u2").tobytes().hex() for t in batch.column(at)]
+                batch = batch.set_column(at, name, pa.array(found, pa.string()))
+            yield batch
 
+    return docs.mapInArrow(scan, docs.schema)
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """Each document's fingerprint beside that of an edited copy and that of its neighbour.
 
-    Per row of ``docs``: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next. The edited copy has its second half replaced by the beginning of the
-    next document in ascending order of doc_id, the first one after the last; rows without an id
-    come first, equal ids are ordered by their texts' hashes. Null texts count as empty; texts
-    without words are alike.
-    """
-    ship_library(docs.sparkSession)
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").withColumn("order", F.xxhash64("text")) \
-        .repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order").select("doc_id", "text")
-    rows = store(ordered.mapInArrow(_in_order, f"{SCHEMA}, part int, head string, tail string"), "fingerprints")
-    # Two rows per partition are left: its last document meets the first one of the next partition that has any.
-    heads = rows.where("head is not null").select(F.col("part").alias("next_part"), F.col("head").alias("after"))
-    order = Window.orderBy("part")
-    turns = rows.where("tail is not null").select("part")
-    turns = turns.select("part", F.coalesce(F.lead("part").over(order), F.min("part").over(order)).alias("next_part"))
-    tails = rows.where("tail is not null").select("part", "doc_id", "tail").join(turns, "part").join(heads, "next_part")
-    return rows.where("part is null").select(*COLUMNS).union(tails.select("doc_id", "tail", "after").mapInArrow(_across, SCHEMA))
+def likeness(a: Column, b: Column) -> Column:
+    """The share of samples in which two fingerprints agree: an estimate of generalised Jaccard similarity."""
+    sample = lambda f, i: F.substring(f, 4 * i + 1, F.lit(4))
+    return F.size(F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: sample(a, i) == sample(b, i))) / SAMPLES

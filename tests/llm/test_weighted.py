@@ -1,43 +1,33 @@
-"""Weighted fingerprints: order of neighbours, edits, and the estimate of similarity."""
+"""Weighted fingerprints: the estimate of similarity, equal texts, and columns that pass through."""
 
-import hashlib
 import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from barrelscope.llm.weighted import edited, fingerprints, likeness, signature
+from barrelscope.llm.weighted import SAMPLES, fingerprints, likeness, signature
 
 
-def test_estimate_follows_generalised_jaccard():
+def test_estimate_follows_generalised_jaccard(spark):
     rnd = random.Random(6)
-    off = []
+    rows, true = [], []
     for n in range(150):
         a = [f"w{n}_{int(rnd.paretovariate(0.7))}" for _ in range(300)]
         b = a[:rnd.randint(0, 300)] + [f"w{n}_{int(rnd.paretovariate(0.7))}" for _ in range(200)]
         x, y = Counter(a), Counter(b)
-        true = sum((x & y).values()) / sum((x | y).values())
-        off.append(likeness(signature(" ".join(a)), signature(" ".join(b))) - true)
-    assert abs(np.mean(off)) < 0.02 and np.std(off) < 0.08
-
-
-def test_every_document_meets_its_neighbour(spark):
-    rnd = random.Random(7)
-    rows = [(d, " ".join(f"é{rnd.randint(0, 400)}" for _ in range(rnd.randint(0, 80)))) for d in range(0, 900, 3)]
-    rows += [(901, None), (902, ""), (903, rows[5][1])]
-    df = spark.createDataFrame([(d, t, "z") for d, t in rows], "doc_id long, text string, part string").repartition(5)
-    got = {r.doc_id: r for r in fingerprints(df).collect()}
-    rows.sort()
-    assert len(got) == len(rows)
-    for (d, t), (_, n) in zip(rows, rows[1:] + rows[:1]):
-        t, n, r = t or "", n or "", got[d]
-        assert r.n_chars == len(t) and r.edited_sha256 == hashlib.sha256(edited(t, n).encode()).hexdigest()
-        assert r.near_next == likeness(signature(t), signature(n)) and r.near_edited == likeness(signature(t), signature(edited(t, n)))
-    assert got[903].fingerprint == got[15].fingerprint
-
-
-def test_one_row_repeated_rows_and_an_empty_table(spark):
-    df = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
-    assert fingerprints(df).count() == 3
-    assert fingerprints(df.where("doc_id is null")).first().near_next == 1
-    assert fingerprints(df.limit(0)).count() == 0
+        true.append(sum((x & y).values()) / sum((x | y).values()))
+        rows.append((n, " ".join(a), " ".join(b)))
+    both = fingerprints(spark.createDataFrame(rows, "n int, a string, b string"), ["a", "b"])
+    got = [r.near for r in both.select("n", likeness(F.col("a"), F.col("b")).alias("near")).orderBy("n").collect()]
+    assert got == [float(np.mean(signature(a) == signature(b))) for _, a, b in rows]
+    assert abs(np.mean(np.subtract(got, true))) < 0.02 and np.std(np.subtract(got, true)) < 0.08
+
+
+def test_odd_rows(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "b  a", None), (2, None, "y"), (3, "", "y"), (4, "word " * 200_000 + " ".join(map(str, range(9_000))), "z")]
+    got = fingerprints(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()
+    assert sorted(map(str, [(r.doc_id, r.fingerprint) for r in got])) == sorted(map(str, [(d, f) for d, _, f in rows]))
+    of = {r.doc_id: r.text for r in got}
+    assert of[1] == of[None] and of[2] == of[3] == "0000" * SAMPLES and len(set(of.values())) == 3
+    assert fingerprints(spark.createDataFrame([], "text string")).count() == 0
