@@ -193,3 +193,17 @@ def test_print_sent_again_days_later_counts_once(spark):
         state = live.run_quote_stream(spark, feed, out)
     r = state.first()
     assert (r.prints, r.bad_prints, r["_last"].quote_id) == (3, 1, 3)
+
+
+def test_tables_of_part_files_are_streamed(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("quote_ticks", "news_items"):
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        for k, start in enumerate(range(0, len(table), len(table) // 2 + 1)):
+            pq.write_table(table.slice(start, len(table) // 2 + 1), os.path.join(folder, f"{name}.parquet", f"part-{k}.parquet"))
+    quotes = [live.stream_latest_quote(spark, root).toPandas().sort_values("symbol").reset_index(drop=True) for root in (folder, sf0001)]
+    assert len(quotes[0])
+    pd.testing.assert_frame_equal(*quotes)
+    kept = live.stream_dedupe_score(spark, folder).toPandas()
+    pd.testing.assert_frame_equal(key(kept), key(batch_kept(spark, sf0001)))
