@@ -95,8 +95,9 @@ def near_links(bits: DataFrame, max_distance: int, segments: int = 2) -> DataFra
     kept = bits.select(F.col("bits").alias("a"), F.inline(F.array(*table)))
     asked = bits.select(F.col("bits").alias("b"), F.inline(F.concat(*probes)))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    # A ball is symmetrical, so it is enough that the greater of the two asks for the lesser.
-    found = kept.join(asked, ["segment", "value"]).where(near).select("a", "b")
+    # A ball is symmetrical, so it is enough that the greater of the two asks for the lesser. Spark takes the balls
+    # for as small as the fingerprints they come from and would broadcast them all.
+    found = kept.join(asked.hint("merge"), ["segment", "value"]).where(near).select("a", "b")
     return found.distinct()
 
 

@@ -72,3 +72,10 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(200, 100), (100, 300), (5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 200: 100, 300: 100}
+
+
+def test_balls_are_not_broadcast(spark, capsys):
+    bits = spark.range(100).selectExpr("xxhash64(id) bits")
+    simhash.near_links(bits, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
