@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from barrelscope.functions.models import arma_forecast, fit_arma
+from barrelscope.functions.models import BoostedTrees, arma_forecast, fit_arma
 from barrelscope.operators import forecast as fc
 
 
@@ -75,7 +75,6 @@ def test_ensemble_needs_five_valid_steps(spark):
 
 
 def test_boosted_trees_planted_feature():
-    from barrelscope.functions.models import BoostedTrees
     rng = np.random.default_rng(5)
     x = rng.normal(size=(600, 12))
     y = 0.01 * x[:, 4]
@@ -107,3 +106,11 @@ def test_path_and_summary(spark):
     assert (got["S"].end_price, got["S"].change_pct, got["S"].direction) == (102.0, 2.0, "UP")
     assert got["S"].path == [100.0, 100.4, 100.8, 101.2, 101.6, 102.0]
     assert (got["T"].change_pct, got["T"].direction, got["T"].path) == (0.0, "UNKNOWN", [])
+
+
+def test_trees_count_each_level_at_once(monkeypatch):
+    calls, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: calls.append(1) or count(*a, **k))
+    x = np.random.default_rng(3).normal(size=(500, 4))
+    model = BoostedTrees(trees=10, depth=5).fit(x, x[:, 1])
+    assert len(calls) <= 2 * 5 * 10 and model.importances().argmax() == 1
