@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barrelscope.functions.columns import div
+from barrelscope.functions.windows import dealt
 
 KEYS = ("symbol", "date")
 TARGET = "target_return_1d"
@@ -98,6 +99,6 @@ def training_matrix(features: DataFrame, min_rows: int = 100, holdout: int = 20)
     w_all = Window.partitionBy("symbol")
     df = features.select("symbol", "date", F.array(*[F.col(c).cast("double") for c in names]).alias("features"),
                          F.col(TARGET).alias("target"))
-    df = df.withColumns({"_n": F.count(F.lit(1)).over(w_all), "_back": F.row_number().over(w_desc)})
+    df = dealt(df, "symbol").withColumns({"_n": F.count(F.lit(1)).over(w_all), "_back": F.row_number().over(w_desc)})
     return df.filter(F.col("_n") >= min_rows).select(
         "symbol", "date", "features", "target", (F.col("_back") <= holdout).alias("holdout"))
