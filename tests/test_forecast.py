@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barrelscope.functions.models import BoostedTrees, arma_forecast, fit_arma
 from barrelscope.operators import forecast as fc
@@ -114,3 +115,10 @@ def test_trees_count_each_level_at_once(monkeypatch):
     x = np.random.default_rng(3).normal(size=(500, 4))
     model = BoostedTrees(trees=10, depth=5).fit(x, x[:, 1])
     assert len(calls) <= 2 * 5 * 10 and model.importances().argmax() == 1
+
+
+def test_each_boosted_fit_can_run_on_a_core_of_its_own(spark):
+    matrix = spark.range(8 * 30).selectExpr("concat('S', id % 8) symbol", "date_add(date'2024-01-01', int(id / 8)) date",
+                                            "array(sin(id), cos(id)) features", "sin(id) target", "id >= 200 holdout")
+    fits = fc.boosted_by_symbol(matrix, ["a", "b"], trees=2)
+    assert fits.select(F.spark_partition_id()).distinct().count() > 1
