@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from barrelscope.functions.models import BoostedTrees, arma_forecast, fit_arma
 from barrelscope.operators import forecast as fc
+from barrelscope.plans import forecast as plans
+from barrelscope.plans import prices
 
 
 def bars(spark, closes, symbol="S", start=dt.date(2024, 1, 1)):
@@ -122,3 +124,10 @@ def test_each_boosted_fit_can_run_on_a_core_of_its_own(spark):
                                             "array(sin(id), cos(id)) features", "sin(id) target", "id >= 200 holdout")
     fits = fc.boosted_by_symbol(matrix, ["a", "b"], trees=2)
     assert fits.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ensemble_resolves_bars_once(spark, sf0001, monkeypatch):
+    calls, resolve = [], prices.barsrc.resolve_bars
+    monkeypatch.setattr(prices.barsrc, "resolve_bars", lambda *a: calls.append(1) or resolve(*a))
+    plans.ensemble_forecast(spark, sf0001)
+    assert len(calls) == 1
