@@ -131,3 +131,27 @@ def test_ensemble_resolves_bars_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(prices.barsrc, "resolve_bars", lambda *a: calls.append(1) or resolve(*a))
     plans.ensemble_forecast(spark, sf0001)
     assert len(calls) == 1
+
+
+def test_trees_find_the_best_cut_and_add_up_only_the_smaller_siblings(monkeypatch):
+    added, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda places, *a, **k: added.append(len(places)) or count(places, *a, **k))
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(1000, 10)), rng.normal(size=1000)
+    model = BoostedTrees(trees=1, depth=5).fit(x, y)
+    assert sum(added) < 5 * x.size
+    errors = {}
+    for feature, edges in enumerate(model.edges):
+        for cut, edge in enumerate(edges):
+            left = x[:, feature] < edge
+            errors[feature, cut] = sum(((part - part.mean()) ** 2).sum() for part in (y[left], y[~left]))
+    assert (model.forest[0].feature[0], model.forest[0].cut[0]) == min(errors, key=errors.get)
+
+
+def test_models_grown_side_by_side_equal_single_ones():
+    rng = np.random.default_rng(8)
+    sets = [(x := rng.normal(size=(n, 6)), scale * x[:, k] + rng.normal(size=n)) for n, k, scale in ((300, 1, 1.0), (80, 4, 50.0), (7, 0, 0.0))]
+    make = lambda: BoostedTrees(trees=20, depth=4, row_sample=0.8, col_sample=0.8)
+    for (x, y), model in zip(sets, make().fit_each(sets)):
+        alone = make().fit(x, y)
+        assert np.array_equal(model.predict(x), alone.predict(x)) and np.array_equal(model.importances(), alone.importances())
